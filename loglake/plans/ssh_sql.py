@@ -153,3 +153,7 @@ FROM per_file
 """
 
 UNION_INCREMENTS = "SELECT source_file, line_no, value, landed_at FROM ssh_log_lines"
+
+SSH_LAYERED_RUN = SSH_GOLD_LOAD
+
+SINGLE_CSV_EXPORT = SSH_GOLD_LOAD + " ORDER BY source_file, LineId"
