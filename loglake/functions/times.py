@@ -77,10 +77,16 @@ def parse_ymd(date_text: Column):
     y = F.substring(date_text, 1, 4).try_cast("int")
     mo = F.substring(date_text, 6, 2).try_cast("int")
     d = F.substring(date_text, 9, 2).try_cast("int")
-    real = ok & F.try_make_date(y, mo, d).isNotNull()
+    real = ok & real_date(y, mo, d).isNotNull()
     return (F.when(real, y), F.when(real, mo), F.when(real, d))
 
 
+def real_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of the given parts, NULL when they name no real day."""
+    zero = F.lit(0)
+    return F.to_date(F.try_make_timestamp_ntz(year, month, day, zero, zero, zero))
+
+
 def syslog_instant(month_name: Column, day_text: Column, time_text: Column, year: int) -> Column:
     """UTC instant of a syslog ``Mon DD HH:mm:ss`` stamp in ``year``; NULL when not real.
 
