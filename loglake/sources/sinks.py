@@ -32,7 +32,8 @@ class WriteCountMismatch(RuntimeError):
     """The stored table does not hold the rows that were written."""
 
 
-def _counted(df: DataFrame, name: str):
+def counted(df: DataFrame, name: str):
+    """``df`` with a row counter attached; read ``obs.get['rows']`` after an action."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
@@ -48,8 +49,8 @@ def write_table(
     options: dict | None = None,
 ) -> int:
     """Write ``df`` and return the number of rows written."""
-    counted, obs = _counted(df, f"write:{path}")
-    writer = counted.write.mode(mode).format(fmt)
+    observed, obs = counted(df, f"write:{path}")
+    writer = observed.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if compression:
@@ -97,8 +98,8 @@ def export_single_csv(spark: SparkSession, df: DataFrame, path: str, order_by) -
     results a person or another tool reads as one file.
     """
     staging = path.rstrip("/") + ".parts"
-    counted, obs = _counted(df.orderBy(*order_by), f"export:{path}")
-    counted.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(staging)
+    observed, obs = counted(df.orderBy(*order_by), f"export:{path}")
+    observed.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(staging)
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     src_dir = jvm.org.apache.hadoop.fs.Path(staging)
