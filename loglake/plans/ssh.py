@@ -56,9 +56,9 @@ def gold_frame(silver: DataFrame, year: int = LOG_YEAR) -> DataFrame:
 
 
 def gold_rows(spark: SparkSession, root: str, year: int = LOG_YEAR) -> DataFrame:
-    """Gold columns (plus ``landed_at``) straight from the landed lines."""
-    gold = gold_frame(silver_frame(read_lines(spark, root, TABLE)), year)
-    return gold.withColumnRenamed("line_no", "LineId").select(*sshd.GOLD_COLUMNS, "landed_at")
+    """Gold columns plus ``landed_at`` and ``event_time``, straight from the landed lines."""
+    gold = sshd.event_time(gold_frame(silver_frame(read_lines(spark, root, TABLE)), year), year)
+    return gold.withColumnRenamed("line_no", "LineId").select(*sshd.GOLD_COLUMNS, "landed_at", "event_time")
 
 
 def security_rows(spark: SparkSession, root: str, year: int = LOG_YEAR) -> DataFrame:
