@@ -22,6 +22,15 @@ from loglake.workspace import run_dir
 
 TABLE = "web_events"
 ENRICHED_COLUMNS = WEB_EVENT_SCHEMA.fieldNames() + ["processing_date", "event_category", "hour_of_day", "is_mobile"]
+ENRICHED_SCHEMA = T.StructType(
+    WEB_EVENT_SCHEMA.fields
+    + [
+        T.StructField("processing_date", T.StringType()),
+        T.StructField("event_category", T.StringType()),
+        T.StructField("hour_of_day", T.IntegerType()),
+        T.StructField("is_mobile", T.IntegerType()),
+    ]
+)
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("load_no", T.IntegerType()),
@@ -89,7 +98,7 @@ def transform(df: DataFrame, run_date=RUN_DATE) -> DataFrame:
 def load_with_history(spark: SparkSession, enriched: DataFrame, path: str, history_path: str, run_date=RUN_DATE):
     """Replace the table (partitioned by ``processing_date``) and append an audit row."""
     rows = sinks.write_table(enriched, path, "parquet", "overwrite", partition_by=["processing_date"])
-    table_rows = spark.read.parquet(path).count()
+    table_rows = spark.read.schema(ENRICHED_SCHEMA).parquet(path).count()
     try:
         previous = spark.read.schema(HISTORY_SCHEMA).parquet(history_path).count()
     except Exception:
@@ -106,7 +115,7 @@ def run_etl(spark: SparkSession, input_path: str, out_dir: str, run_date=RUN_DAT
     """The whole web event pipeline from a CSV/JSON export; returns the loaded table."""
     df, _ = extract_events(spark, input_path)
     load_with_history(spark, transform(df, run_date), f"{out_dir}/events", f"{out_dir}/load_history", run_date)
-    return spark.read.parquet(f"{out_dir}/events").select(*ENRICHED_COLUMNS)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out_dir}/events").select(*ENRICHED_COLUMNS)
 
 
 # --------------------------------------------------------------------------- queries over the stored table

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options under which text round-trips exactly: quotes doubled, no
-# trimming, and a NULL marker distinct from the empty string.
+# trimming, an empty string written as "" and NULL as the marker \N (so a
+# text that is exactly \N reads back as NULL).
 CSV_NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
@@ -23,7 +24,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
