@@ -75,7 +75,12 @@ def _present_columns(spark: SparkSession, path: str, fmt: str) -> T.StructType:
 
 
 def extract_events(spark: SparkSession, path: str, schema: T.StructType = WEB_EVENT_SCHEMA):
-    """Read events by extension with the declared schema; returns (events, schema differences)."""
+    """Read events by extension with the declared schema; returns (events, schema differences).
+
+    Present columns are the CSV header, or for JSON Lines the keys seen in any
+    record (one distributed pass; a key that is NULL in every record is absent
+    from JSON Lines and therefore reported missing).
+    """
     fmt = input_format(path)
     present = _present_columns(spark, path, fmt)
     diffs = events.validate_schema(spark, spark.createDataFrame([], present), schema)
