@@ -139,6 +139,18 @@ def risk_pipeline(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> Pip
     )
 
 
+def persist_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted pipeline and return it as reloaded from storage.
+
+    Scoring runs with the stored model: it is the artefact later jobs use, and
+    unlike the in-memory one it carries no training summary (which holds the
+    session and cannot be shipped to executors once the session has observed
+    metrics).
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def _predictions(model: PipelineModel, rows: DataFrame, keys) -> DataFrame:
     out = model.transform(rows)
     p1 = vector_to_array(F.col("probability"))[1]
@@ -151,8 +163,8 @@ def train_risk_classifier(spark: SparkSession, root: str, out: str):
     rows = key_hash_split(risk_features(spark, root))
     rows.write.mode("overwrite").parquet(f"{out}/features")
     rows = spark.read.parquet(f"{out}/features").withColumn("label", F.col("label").cast("double"))
-    model = risk_pipeline().fit(rows.filter(F.col("split") == "train"))
-    model.write().overwrite().save(f"{out}/model")
+    fitted = risk_pipeline().fit(rows.filter(F.col("split") == "train"))
+    model = persist_model(fitted, f"{out}/model")
     _predictions(model, rows.filter(F.col("split") == "test"), ["SourceFile", "LineId"]).write.mode(
         "overwrite"
     ).parquet(f"{out}/predictions")
@@ -210,8 +222,8 @@ def high_value_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "high-value")
     high_value_rows(spark, root).write.mode("overwrite").parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    model = high_value_pipeline().fit(rows.filter(F.col("split") == "train"))
-    model.write().overwrite().save(f"{out}/model")
+    fitted = high_value_pipeline().fit(rows.filter(F.col("split") == "train"))
+    model = persist_model(fitted, f"{out}/model")
     test = model.transform(rows.filter(F.col("split") == "test"))
     p1 = vector_to_array(F.col("probability"))[1]
     pred = test.select(F.col("label").cast("int").alias("label"), p1.alias("probability"),
@@ -253,10 +265,13 @@ def cross_validate(pipeline: Pipeline, lr: LogisticRegression, rows: DataFrame,
 def classifier_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated regularisation and iteration choice for both classifiers; best models saved."""
     out = run_dir(spark, "tuning")
+    # Candidate models keep their training summaries, which hold their session;
+    # fitting them in a session of their own keeps those shippable to tasks.
+    ml = spark.newSession()
     rows = []
     risk = key_hash_split(risk_features(spark, root))
     risk.write.mode("overwrite").parquet(f"{out}/risk_rows")
-    risk = spark.read.parquet(f"{out}/risk_rows").filter(F.col("split") == "train").withColumn(
+    risk = ml.read.parquet(f"{out}/risk_rows").filter(F.col("split") == "train").withColumn(
         "label", F.col("label").cast("double")
     ).drop("split")
     pipe = risk_pipeline()
@@ -266,7 +281,7 @@ def classifier_tuning(spark: SparkSession, root: str) -> DataFrame:
 
     hv = high_value_rows(spark, root)
     hv.write.mode("overwrite").parquet(f"{out}/hv_rows")
-    hv = spark.read.parquet(f"{out}/hv_rows").filter(F.col("split") == "train").drop("split")
+    hv = ml.read.parquet(f"{out}/hv_rows").filter(F.col("split") == "train").drop("split")
     pipe = high_value_pipeline()
     model, results = cross_validate(pipe, pipe.getStages()[-1], hv)
     model.bestModel.write().overwrite().save(f"{out}/high_value_best")
