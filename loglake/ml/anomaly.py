@@ -60,6 +60,8 @@ class SshAnomalyRun:
 def fit_ssh_model(spark: SparkSession, gold: DataFrame, out: str, contamination: float = 0.1,
                   seed: int = SEED, year: int = LOG_YEAR) -> SshAnomalyRun:
     """Fit dictionaries and forest on ``gold``; write the matrix, raw scores and predictions under ``out``."""
+    gold.write.mode("overwrite").parquet(f"{out}/gold")
+    gold = spark.read.parquet(f"{out}/gold")
     fmodel = feat.SshFeatureModel.fit(gold)
     fmodel.codes.write.mode("overwrite").parquet(f"{out}/model/features/codes")
     fmodel.frequencies.write.mode("overwrite").parquet(f"{out}/model/features/frequencies")

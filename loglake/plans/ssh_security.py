@@ -94,13 +94,21 @@ def sessions_of(rows: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3
     marked = base.withColumn("_new", starts).withColumn(
         "local", F.sum("_new").over(w_local.rowsBetween(Window.unboundedPreceding, 0))
     )
-    local = marked.groupBy("k", "chunk", "local").agg(
+    # One row per (key, chunk, local session, host): every later step reads
+    # this aggregate, written once to the checkpoint folder.
+    per_host = marked.groupBy("k", "chunk", "local", "Component").agg(
         F.min("t_us").alias("ls_start"),
         F.max("t_us").alias("ls_end"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("is_failed")).alias("failures"),
+    ).checkpoint()
+    local = per_host.groupBy("k", "chunk", "local").agg(
+        F.min("ls_start").alias("ls_start"),
+        F.max("ls_end").alias("ls_end"),
+        F.sum("lines").alias("lines"),
+        F.sum("failures").alias("failures"),
     )
-    host_pairs = marked.select("k", "chunk", "local", "Component").distinct()
+    host_pairs = per_host.select("k", "chunk", "local", "Component")
 
     chunks = local.groupBy("k", "chunk").agg(
         F.min("ls_start").alias("first_t"),

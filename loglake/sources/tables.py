@@ -42,8 +42,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed-lines table with its declared schema (no inference)."""
-    return spark.read.schema(LINE_SCHEMA).parquet(table_path(root, name))
+    """A landed-lines table with its declared schema (no inference), spread over the cluster."""
+    return spread(spark, spark.read.schema(LINE_SCHEMA).parquet(table_path(root, name)))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread input arriving in fewer splits than task slots before CPU-heavy parsing.
+
+    An unsplittable file (one Parquet row group, one gzip text file) is one
+    scan task, and every regex of the parse would run in it.  When the scan has
+    fewer partitions than the cluster has slots, the raw rows are dealt out
+    round-robin first; a large input with many splits is left as it is.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
