@@ -16,7 +16,7 @@ from loglake.functions import times as tm
 from loglake.operators import sshd
 from loglake.plans.defaults import LOG_YEAR, RUN_TS
 from loglake.sources import sinks
-from loglake.sources.lines import first_landed
+from loglake.sources.lines import first_landed, read_text_files
 from loglake.sources.tables import LINE_SCHEMA, read_lines
 from loglake.workspace import run_dir
 
@@ -167,6 +167,12 @@ def load_bronze(spark: SparkSession, lines: DataFrame, path: str, run_ts=RUN_TS,
     return spark.read.schema(BRONZE_SCHEMA).parquet(path)
 
 
+def load_bronze_from_text(spark: SparkSession, text_path: str, path: str, run_ts=RUN_TS,
+                          mode: str = "overwrite") -> DataFrame:
+    """Land raw auth-log text files (plain or gzip) as bronze, numbering lines per file."""
+    return load_bronze(spark, read_text_files(spark, text_path), path, run_ts, mode)
+
+
 def distinct_bronze(lines: DataFrame, run_ts=RUN_TS) -> DataFrame:
     return first_landed(lines).select(
         F.col("line_no").alias("LineId"),

@@ -11,9 +11,11 @@ derived columns they keep, not the raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglake.operators.joins import broadcast_if_small
+
 LINE_KEY = ("source_file", "line_no")
 
 
@@ -26,3 +28,40 @@ def first_landed(df: DataFrame, key=LINE_KEY, order: str = "landed_at") -> DataF
 def distinct_lines(df: DataFrame) -> DataFrame:
     """``source_file, line_no, value, landed_at`` once per line, first landing kept."""
     return first_landed(df.select("source_file", "line_no", "value", "landed_at"))
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Plain or gzip text files as landed lines: ``source_file, line_no, value, landed_at``.
+
+    ``line_no`` is the 1-based position of the line in its file, dense even
+    when a file is read in several splits; ``landed_at`` is the file's
+    modification time.
+    """
+    raw = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    # The ids depend on the scan's partitioning, so the numbered scan is
+    # materialised once before the split offsets are joined back.
+    raw = raw.checkpoint()
+    return number_lines(raw)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Dense per-file line numbers from ``_block`` (split start) and a per-partition ``_id``.
+
+    Within a split the ids are consecutive; a split's first line number is the
+    row count of the file's earlier splits plus one.  Only one row per split
+    is aggregated and windowed, never the lines themselves.
+    """
+    splits = raw.groupBy("source_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")
+    )
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = raw.join(broadcast_if_small(splits), ["source_file", "_block"])
+    line_no = F.col("_offset") + F.col("_id") - F.col("_first") + 1
+    return numbered.select("source_file", line_no.cast("long").alias("line_no"), "value", "landed_at")

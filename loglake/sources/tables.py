@@ -58,11 +58,3 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain or gzip text files, one row per line, with the file each came from.
-
-    Line numbers come from :func:`loglake.sources.lines.number_lines`.
-    """
-    return spark.read.text(path).selectExpr("value", "_metadata.file_path AS source_file")
