@@ -71,72 +71,51 @@ def approx_distinct_sources(spark: SparkSession, root: str, rsd: float = 0.02) -
     )
 
 
-def sessions_of(rows: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600,
-                key: str = "source_ip", ts: str = "event_time") -> DataFrame:
+def sessions_of(rows: DataFrame, gap_seconds: int = 1800, key: str = "source_ip", ts: str = "event_time") -> DataFrame:
     """Gap-based sessions per ``key``: a new session starts after more than ``gap`` of silence.
 
-    Each key's timeline is cut into ``chunk_seconds`` chunks; sessions are
-    found inside a chunk (ordering only that chunk's rows), then a chunk's
-    first session is joined to the previous chunk's last one when the silence
-    between them is at most ``gap``.  The stitch runs on one summary row per
-    (key, chunk), so a key holding a third of all rows is still spread over
-    many tasks.
+    Each key's timeline is cut into chunks one gap long.  Two lines of the same
+    chunk are less than a gap apart, so a chunk never holds a session break:
+    chunks are plain aggregates (partial aggregation absorbs any hot key).  A
+    chunk continues the session of the previous non-empty chunk when the
+    silence between them is at most ``gap``; that stitch orders one summary
+    row per (key, chunk), bounded by the time span, never by the row count.
     """
     gap_us = gap_seconds * 1_000_000
     t_us = F.unix_micros(F.col(ts))
     base = rows.select(
-        F.col(key).alias("k"), F.col(ts).alias("t"), t_us.alias("t_us"),
-        F.floor(t_us / F.lit(chunk_seconds * 1_000_000)).alias("chunk"), "Component", "is_failed",
+        F.col(key).alias("k"), t_us.alias("t_us"), F.floor(t_us / F.lit(gap_us)).alias("chunk"),
+        "Component", "is_failed",
     )
-    w_local = Window.partitionBy("k", "chunk").orderBy("t_us")
-    prev = F.lag("t_us").over(w_local)
-    starts = F.when(prev.isNull() | ((F.col("t_us") - prev) > gap_us), 1).otherwise(0)
-    marked = base.withColumn("_new", starts).withColumn(
-        "local", F.sum("_new").over(w_local.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    # One row per (key, chunk, local session, host): every later step reads
-    # this aggregate, written once to the checkpoint folder.
-    per_host = marked.groupBy("k", "chunk", "local", "Component").agg(
-        F.min("t_us").alias("ls_start"),
-        F.max("t_us").alias("ls_end"),
+    # One row per (key, chunk, host); every later step reads this aggregate,
+    # written once to the checkpoint folder.
+    per_host = base.groupBy("k", "chunk", "Component").agg(
+        F.min("t_us").alias("first_t"),
+        F.max("t_us").alias("last_t"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("is_failed")).alias("failures"),
     ).checkpoint()
-    local = per_host.groupBy("k", "chunk", "local").agg(
-        F.min("ls_start").alias("ls_start"),
-        F.max("ls_end").alias("ls_end"),
+    chunks = per_host.groupBy("k", "chunk").agg(
+        F.min("first_t").alias("first_t"),
+        F.max("last_t").alias("last_t"),
         F.sum("lines").alias("lines"),
         F.sum("failures").alias("failures"),
     )
-    host_pairs = per_host.select("k", "chunk", "local", "Component")
-
-    chunks = local.groupBy("k", "chunk").agg(
-        F.min("ls_start").alias("first_t"),
-        F.max("ls_start").alias("last_start"),
-        F.max("ls_end").alias("last_t"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    w_chunk = Window.partitionBy("k").orderBy("chunk")
-    prev_last = F.lag("last_t").over(w_chunk)
-    chunks = chunks.withColumn("cont", prev_last.isNotNull() & ((F.col("first_t") - prev_last) <= gap_us))
-    carry = F.when(F.col("n") > 1, F.col("last_start")).when(~F.col("cont"), F.col("first_t"))
-    chunks = chunks.withColumn("_carry", carry).withColumn(
-        "first_global",
-        F.when(
-            F.col("cont"),
-            F.last("_carry", ignorenulls=True).over(w_chunk.rowsBetween(Window.unboundedPreceding, -1)),
-        ).otherwise(F.col("first_t")),
-    )
-    mapped = local.join(chunks.select("k", "chunk", "first_global"), ["k", "chunk"]).withColumn(
-        "session_us", F.when(F.col("local") == 1, F.col("first_global")).otherwise(F.col("ls_start"))
+    w = Window.partitionBy("k").orderBy("chunk")
+    prev_last = F.lag("last_t").over(w)
+    starts = prev_last.isNull() | ((F.col("first_t") - prev_last) > gap_us)
+    opened = chunks.withColumn("_start", F.when(starts, F.col("first_t")))
+    mapped = opened.withColumn(
+        "session_us", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     sessions = mapped.groupBy("k", "session_us").agg(
-        F.max("ls_end").alias("end_us"),
+        F.max("last_t").alias("end_us"),
         F.sum("lines").alias("lines"),
         F.sum("failures").alias("failures"),
     )
     hosts = (
-        host_pairs.join(mapped.select("k", "chunk", "local", "session_us"), ["k", "chunk", "local"])
+        per_host.select("k", "chunk", "Component")
+        .join(mapped.select("k", "chunk", "session_us"), ["k", "chunk"])
         .groupBy("k", "session_us")
         .agg(F.count_distinct("Component").alias("hosts"))
     )

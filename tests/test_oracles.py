@@ -82,12 +82,13 @@ def test_iqr_fences(spark, data_root):
     assert_same(df, duck(root), app_sql.RESPONSE_TIME_OUTLIERS_IQR)
 
 
-def test_sessions_ignore_chunk_size(spark, data_root):
+def test_sessions_for_several_gaps(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     rows = ssh.security_rows(spark, root)
-    for chunk in (60, 600, 7200):
-        df = ssh_security.sessions_of(rows, gap_seconds=1800, chunk_seconds=chunk)
-        assert_same(df, duck(root), ssh_security_sql.SOURCE_ACTIVITY_SESSIONS)
+    for minutes in (1, 30, 240):
+        df = ssh_security.sessions_of(rows, gap_seconds=minutes * 60)
+        sql = ssh_security_sql.SOURCE_ACTIVITY_SESSIONS.replace("INTERVAL 30 MINUTE", f"INTERVAL {minutes} MINUTE")
+        assert_same(df, duck(root), sql)
 
 
 def test_approximate_distinct_sources_within_error(spark, data_root):
