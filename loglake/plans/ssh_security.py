@@ -133,3 +133,17 @@ def sessions_of(rows: DataFrame, gap_seconds: int = 1800, key: str = "source_ip"
 def source_activity_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Each source address's activity cut into sessions at 30 minutes of silence."""
     return sessions_of(security_rows(spark, root), gap_seconds=gap_minutes * 60)
+
+
+def brute_force_campaigns(spark: SparkSession, root: str, gap_minutes: int = 30, min_failures: int = 10) -> DataFrame:
+    """Failed-login campaigns: per source address, runs of failed logins with no silence above ``gap``.
+
+    Sessions are built over failed logins only and kept when they hold at
+    least ``min_failures`` attempts; ranked by failures, then address and start.
+    """
+    failed = security_rows(spark, root).filter(F.col("is_failed"))
+    sessions = sessions_of(failed, gap_seconds=gap_minutes * 60)
+    return sessions.filter(F.col("failures") >= min_failures).select(
+        "source_ip", F.col("session_start").alias("campaign_start"), F.col("session_end").alias("campaign_end"),
+        "failures", "hosts",
+    )

@@ -57,3 +57,15 @@ APPROX_DISTINCT_SOURCES_EXACT = SECURITY_CTE + """
 SELECT Component, CAST(event_time AS DATE) AS day, count(*) AS lines, count(DISTINCT source_ip) AS sources
 FROM sec GROUP BY ALL
 """
+
+BRUTE_FORCE_CAMPAIGNS = SECURITY_CTE + """
+, f AS (SELECT * FROM sec WHERE is_failed)
+, ordered AS (SELECT *, lag(event_time) OVER (PARTITION BY source_ip ORDER BY event_time) AS prev FROM f)
+, numbered AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY source_ip ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM ordered)
+SELECT source_ip, min(event_time) AS campaign_start, max(event_time) + INTERVAL 30 MINUTE AS campaign_end,
+       count(*) AS failures, count(DISTINCT Component) AS hosts
+FROM numbered GROUP BY source_ip, sid HAVING count(*) >= 10
+"""

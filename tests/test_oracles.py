@@ -33,6 +33,7 @@ CASES = [
     (ssh_security.suspicious_sources, ssh_security_sql.SUSPICIOUS_SOURCES),
     (ssh_security.accepted_login_audit, ssh_security_sql.ACCEPTED_LOGIN_AUDIT),
     (ssh_security.source_activity_sessions, ssh_security_sql.SOURCE_ACTIVITY_SESSIONS),
+    (ssh_security.brute_force_campaigns, ssh_security_sql.BRUTE_FORCE_CAMPAIGNS),
     (cloud.cloud_gold_load, cloud_sql.CLOUD_GOLD_LOAD),
     (cloud.calendar_parts, cloud_sql.CALENDAR_PARTS),
     (cloud.silver_null_rates, cloud_sql.SILVER_NULL_RATES),
