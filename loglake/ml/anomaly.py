@@ -182,26 +182,32 @@ def isolation_forest_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, anomaly rate and mean anomaly score of the SSH anomaly job."""
     return anomaly_summary_of(run_ssh_job(spark, root).predictions)
 
 
 def anomalies_by_event(spark: SparkSession, root: str) -> DataFrame:
+    """The five event ids with most flagged lines and their share of all flagged lines."""
     return anomalies_by_event_of(run_ssh_job(spark, root).predictions)
 
 
 def anomalies_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged lines per hour of day, with the three peak hours ranked by count."""
     return anomalies_by_hour_of(run_ssh_job(spark, root).predictions)
 
 
 def top_anomalies(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` flagged lines with the lowest anomaly score."""
     return top_anomalies_of(run_ssh_job(spark, root).predictions, k)
 
 
 def ranked_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """All predictions, most anomalous first (unscored lines last)."""
     return ranked_of(run_ssh_job(spark, root).predictions)
 
 
 def detected_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged lines only, most anomalous first."""
     return ranked_of(run_ssh_job(spark, root).predictions.filter(F.col("is_anomaly") == 1))
 
 

@@ -116,13 +116,6 @@ def export_single_csv(spark: SparkSession, df: DataFrame, path: str, order_by) -
     return int(obs.get.get("rows", 0))
 
 
-def report_rows(spark: SparkSession, layer: str, metrics: dict, run_ts) -> DataFrame:
-    """A report as rows of ``layer, metric, value double, run_ts``."""
-    schema = "layer string, metric string, value double, run_ts timestamp"
-    rows = [(layer, k, None if v is None else float(v), run_ts) for k, v in metrics.items()]
-    return spark.createDataFrame(rows, schema)
-
-
 def stamp(run_ts: datetime | None) -> Column:
     """The run time as a column: the given instant, or the current time."""
     return F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
