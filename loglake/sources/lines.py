@@ -65,3 +65,18 @@ def number_lines(raw: DataFrame) -> DataFrame:
     numbered = raw.join(broadcast_if_small(splits), ["source_file", "_block"])
     line_no = F.col("_offset") + F.col("_id") - F.col("_first") + 1
     return numbered.select("source_file", line_no.cast("long").alias("line_no"), "value", "landed_at")
+
+
+def in_line_order(df: DataFrame, n: int | None = None, from_end: bool = False,
+                  key=("source_file", "LineId")) -> DataFrame:
+    """Rows in file and line order; with ``n``, only the first (or last) ``n`` lines.
+
+    The full ordering is a distributed range sort; a first/last ``n`` is a
+    top-k that keeps at most ``n`` rows per partition.
+    """
+    cols = [F.col(c).desc() if from_end else F.col(c).asc() for c in key]
+    ordered = df.orderBy(*cols)
+    if n is None:
+        return ordered
+    picked = ordered.limit(n)
+    return picked.orderBy(*key) if from_end else picked

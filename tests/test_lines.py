@@ -36,3 +36,12 @@ def test_distinct_lines_keeps_first_landing(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no long, value string, landed_at timestamp")
     out = sorted((r.line_no, r.landed_at.day) for r in distinct_lines(df).collect())
     assert out == [(1, 1), (2, 1)]
+
+
+def test_in_line_order(spark):
+    from loglake.sources.lines import in_line_order
+
+    df = spark.createDataFrame([("b", 2), ("a", 3), ("a", 1), ("b", 1)], "source_file string, LineId long").repartition(3)
+    assert [tuple(r) for r in in_line_order(df).collect()] == [("a", 1), ("a", 3), ("b", 1), ("b", 2)]
+    assert [tuple(r) for r in in_line_order(df, 2).collect()] == [("a", 1), ("a", 3)]
+    assert [tuple(r) for r in in_line_order(df, 2, from_end=True).collect()] == [("b", 1), ("b", 2)]
