@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loglake.functions import times as tm
 from loglake.plans.ssh import security_rows
+from loglake.workspace import checkpointed
 
 INVALID_USER_LINE_EVENTS = ["E10", "E12", "E13"]
 
@@ -94,7 +95,8 @@ def sessions_of(rows: DataFrame, gap_seconds: int = 1800, key: str = "source_ip"
         F.max("t_us").alias("last_t"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("is_failed")).alias("failures"),
-    ).checkpoint()
+    )
+    per_host = checkpointed(per_host)
     chunks = per_host.groupBy("k", "chunk").agg(
         F.min("first_t").alias("first_t"),
         F.max("last_t").alias("last_t"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglake.operators.joins import broadcast_if_small
+from loglake.workspace import checkpointed
 
 LINE_KEY = ("source_file", "line_no")
 
@@ -46,7 +47,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
     # The ids depend on the scan's partitioning, so the numbered scan is
     # materialised once before the split offsets are joined back.
-    raw = raw.checkpoint()
+    raw = checkpointed(raw)
     return number_lines(raw)
 
 

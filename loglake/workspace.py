@@ -28,3 +28,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/loglake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the cluster's shared folder (reliable, cuts the lineage)."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
