@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglake.functions import text as tx
+from loglake.functions import times as tm
 from loglake.operators import sshd
 from loglake.plans.defaults import LOG_YEAR
 from loglake.sources.tables import LINE_SCHEMA
@@ -119,54 +120,86 @@ def login_fields(lines: DataFrame, year: int = LOG_YEAR) -> DataFrame:
                        F.coalesce(failed, F.lit(False)).alias("failed"))
 
 
-def window_counts(rows: DataFrame, window: str = WINDOW) -> DataFrame:
-    """Per (source address, window): failed logins, distinct hosts and users, first and last time.
+def attempt_counts(rows: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Per (window, source address, host, tried user): failed logins, first and last time.
 
-    Non-failing lines only add empty groups; the conditions sit inside the
-    aggregates so the parse is computed once per row.
+    Windows are summed from these rows when read, so hosts and users are
+    counted exactly without keeping any set in the stream's state, and one
+    busy address is spread over as many state keys as it has (host, user)
+    pairs.  Non-failing lines only add groups with zero failures; the
+    conditions sit inside the aggregates so the parse is computed once.
     """
     failed = F.col("failed")
-    return rows.groupBy(F.window("event_time", window).alias("w"), "source_ip").agg(
+    return rows.groupBy(F.window("event_time", window).alias("w"), "source_ip", "Component", "user").agg(
         F.count_if(failed).alias("failures"),
-        F.size(F.collect_set(F.when(failed, F.col("Component")))).cast("long").alias("hosts"),
-        F.size(F.collect_set(F.when(failed, F.col("user")))).cast("long").alias("users"),
         F.min(F.when(failed, F.col("event_time"))).alias("first_seen"),
         F.max(F.when(failed, F.col("event_time"))).alias("last_seen"),
     ).select(
         "source_ip", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "failures", "hosts", "users", "first_seen", "last_seen",
+        "Component", "user", "failures", "first_seen", "last_seen",
+    )
+
+
+ATTEMPT_KEY = ["source_ip", "window_start", "Component", "user"]
+WINDOW_KEY = ["source_ip", "window_start"]
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """The row of each attempt key written by the greatest batch id."""
+    w = Window.partitionBy(*ATTEMPT_KEY).orderBy(F.col("batch_id").desc())
+    return versions.withColumn("_v", F.row_number().over(w)).filter("_v = 1").drop("_v", "batch_id")
+
+
+def _windows_of(attempts: DataFrame) -> DataFrame:
+    return attempts.groupBy("source_ip", "window_start", "window_end").agg(
+        F.sum("failures").alias("failures"),
+        F.count_distinct("Component").alias("hosts"),
+        F.count_distinct("user").alias("users"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 
 def track_failed_windows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                          late_delay: str = LATE_DELAY, threshold: int | None = None,
                          max_files_per_trigger: int | None = 1) -> None:
-    """Stream window counts (update mode) into a versioned table; optionally raise alerts.
+    """Stream failed-login attempt counts (update mode) into a versioned table; optionally raise alerts.
 
-    Each micro-batch writes the windows it changed under its batch id; the
-    current value of a window is its row from the greatest batch id.  With
-    ``threshold``, windows reaching it are appended once to ``alerts_raised``.
+    Each micro-batch writes the attempt rows it changed under its batch id
+    (partitioned by window day); the current value of a row is the one from
+    the greatest batch id.  With ``threshold``, windows whose current total
+    reaches it are appended once to ``alerts_raised``.
     """
     lines = timed_lines(landed_lines(spark, landing_dir, max_files_per_trigger))
     fresh = lines.withWatermark("event_time", late_delay).dropDuplicatesWithinWatermark(KEY)
-    counts = window_counts(login_fields(fresh))
+    counts = attempt_counts(login_fields(fresh))
+    versions_path = f"{out_dir}/attempts"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.filter(F.col("source_ip").isNotNull() & (F.col("failures") > 0))
+        batch = batch.filter(F.col("source_ip").isNotNull() & (F.col("failures") > 0)).withColumn(
+            "day", F.to_date(tm.utc_wall(F.col("window_start")))
+        )
         batch.persist()
         try:
-            _write_batch(batch, f"{out_dir}/windows", batch_id)
+            batch.write.mode("overwrite").partitionBy("day").parquet(f"{versions_path}/batch_id={batch_id}")
             if threshold is not None:
-                hot = batch.filter(F.col("failures") >= threshold).select("source_ip", "window_start")
+                touched = batch.select(*WINDOW_KEY, "day").distinct()
+                days = [r["day"] for r in touched.select("day").distinct().collect()]
+                stored = spark.read.parquet(versions_path).filter(
+                    (F.col("batch_id") <= batch_id) & F.col("day").isin(days)
+                )
+                current = _windows_of(_latest(stored.join(touched, [*WINDOW_KEY, "day"], "left_semi").drop("day")))
+                hot = current.filter(F.col("failures") >= threshold).select(*WINDOW_KEY)
                 raised_path = f"{out_dir}/alerts_raised"
-                try:
-                    earlier = spark.read.parquet(raised_path).filter(F.col("batch_id") < batch_id)
-                    hot = hot.join(earlier.select("source_ip", "window_start"), ["source_ip", "window_start"],
-                                   "left_anti")
-                except Exception:
-                    pass
-                new = hot.withColumn("raised_at", F.lit(datetime.now(timezone.utc)))
-                new.write.mode("overwrite").parquet(f"{raised_path}/batch_id={batch_id}")
+                if batch_id > 0:
+                    try:
+                        earlier = spark.read.parquet(raised_path).filter(F.col("batch_id") < batch_id)
+                        hot = hot.join(earlier.select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
+                    except Exception:
+                        pass
+                hot.withColumn("raised_at", F.lit(datetime.now(timezone.utc))).write.mode("overwrite").parquet(
+                    f"{raised_path}/batch_id={batch_id}"
+                )
         finally:
             batch.unpersist()
 
@@ -174,14 +207,12 @@ def track_failed_windows(spark: SparkSession, landing_dir: str, out_dir: str, ch
 
 
 def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest version of every window (the row written by the greatest batch id)."""
-    versions = spark.read.parquet(f"{out_dir}/windows")
-    w = Window.partitionBy("source_ip", "window_start").orderBy(F.col("batch_id").desc())
-    return versions.withColumn("_v", F.row_number().over(w)).filter("_v = 1").drop("_v", "batch_id")
+    """Every window's current failures, distinct hosts and users, first and last time."""
+    return _windows_of(_latest(spark.read.parquet(f"{out_dir}/attempts").drop("day")))
 
 
 def current_alerts(spark: SparkSession, out_dir: str, threshold: int) -> DataFrame:
     """Raised alerts with their windows' current counts."""
-    raised = spark.read.parquet(f"{out_dir}/alerts_raised").select("source_ip", "window_start").distinct()
+    raised = spark.read.parquet(f"{out_dir}/alerts_raised").select(*WINDOW_KEY).distinct()
     windows = current_windows(spark, out_dir).filter(F.col("failures") >= threshold)
-    return windows.join(raised, ["source_ip", "window_start"])
+    return windows.join(raised, WINDOW_KEY)
