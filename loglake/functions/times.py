@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
-def month_number(name: Column) -> Column:
-    """1..12 for an exact (case-sensitive) month abbreviation, else NULL."""
-    pos = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), name)
-    return F.when(pos > 0, pos.try_cast("int"))
-
-
 def utc_wall(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as ``TIMESTAMP_NTZ``."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
@@ -57,10 +51,6 @@ def utc_instant(year, month, day, hour, minute, second) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), made)
 
 
-def _int_if(col: Column, pattern: str) -> Column:
-    return F.when(col.rlike(pattern), col.try_cast("int"))
-
-
 def parse_hms(time_text: Column):
     """(hour, minute, second) ints of an exact ``HH:mm:ss`` text, else NULLs."""
     ok = F.coalesce(time_text.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.lit(False))
@@ -90,12 +80,15 @@ def real_date(year: Column, month: Column, day: Column) -> Column:
 def syslog_instant(month_name: Column, day_text: Column, time_text: Column, year: int) -> Column:
     """UTC instant of a syslog ``Mon DD HH:mm:ss`` stamp in ``year``; NULL when not real.
 
-    The day must be exactly two digits (after padding) and the time exactly
-    ``HH:mm:ss``, as a strict ``dd-MMM-yyyy : HH:mm:ss`` reading would demand.
+    The month must be an exact (case-sensitive) abbreviation, the day exactly
+    two digits after padding and the time exactly ``HH:mm:ss``; impossible
+    dates and times ('Nov 31', '99:99:99', second 60) give NULL.  The stamp is
+    read with one strict pattern and an explicit UTC offset.
     """
-    h, m, s = parse_hms(time_text)
-    day = _int_if(day_text, r"^[0-9]{2}$")
-    return utc_instant(F.lit(year), month_number(month_name), day, h, m, s)
+    day = F.when(F.length(day_text) == 1, F.lpad(day_text, 2, "0")).otherwise(day_text)
+    stamp = F.concat_ws(" ", F.lit(str(year)), month_name, day, time_text, F.lit("+0000"))
+    parsed = F.try_to_timestamp(stamp, F.lit("yyyy MMM dd HH:mm:ss Z"))
+    return F.when(month_name.isin(MONTHS), parsed)
 
 
 def iso_instant(text: Column, with_millis: bool = False) -> Column:

@@ -96,16 +96,12 @@ def read_layer(spark: SparkSession, out_dir: str, layer: str) -> DataFrame:
 def timed_lines(lines: DataFrame, year: int = LOG_YEAR) -> DataFrame:
     """Landed lines with a real syslog ``event_time`` (other lines cannot be in any window).
 
-    The stamp is read with one strict pattern (two-digit day, ``HH:mm:ss``,
-    explicit UTC offset): the filter on it is evaluated before the stream's
-    de-duplication, so it is kept to a single compact expression.
+    The filter on the stamp is evaluated before the stream's de-duplication,
+    so the stamp is read with one compact strict-pattern expression.
     """
     toks = tx.ws_tokens(F.col("value"))
-    day = tx.token(toks, 1)
-    day = F.when(F.length(day) == 1, F.lpad(day, 2, "0")).otherwise(day)
-    stamp = F.concat_ws(" ", F.lit(str(year)), tx.token(toks, 0), day, tx.token(toks, 2), F.lit("+0000"))
-    stamped = lines.select(*KEY, "value", "landed_at",
-                           F.try_to_timestamp(stamp, F.lit("yyyy MMM dd HH:mm:ss Z")).alias("event_time"))
+    stamp = tm.syslog_instant(tx.token(toks, 0), tx.token(toks, 1), tx.token(toks, 2), year)
+    stamped = lines.select(*KEY, "value", "landed_at", stamp.alias("event_time"))
     return stamped.filter(F.col("event_time").isNotNull())
 
 
