@@ -125,8 +125,8 @@ def top_anomalies_of(pred: DataFrame, k: int = 5) -> DataFrame:
     return ranked_of(pred.filter(F.col("is_anomaly") == 1)).limit(k)
 
 
-def write_report(spark: SparkSession, pred: DataFrame, path: str) -> None:
-    """A text report: totals and rate, top event ids, peak hours, top anomalies."""
+def write_report(spark: SparkSession, pred: DataFrame, path: str):
+    """A text report: totals and rate, top event ids, peak hours, top anomalies; returns the totals row."""
     s = anomaly_summary_of(pred).first()
     lines = [
         "SSH anomaly detection report",
@@ -146,6 +146,7 @@ def write_report(spark: SparkSession, pred: DataFrame, path: str) -> None:
         for r in top_anomalies_of(pred).collect()
     ]
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("overwrite").text(path)
+    return s
 
 
 def run_ssh_job(spark: SparkSession, root: str, out: str | None = None, contamination: float = 0.1) -> SshAnomalyRun:
@@ -156,8 +157,7 @@ def run_ssh_job(spark: SparkSession, root: str, out: str | None = None, contamin
     pred = run.predictions
     ranked_of(pred).write.mode("overwrite").parquet(f"{out}/ranked")
     ranked_of(pred.filter(F.col("is_anomaly") == 1)).write.mode("overwrite").parquet(f"{out}/detected")
-    write_report(spark, pred, f"{out}/report")
-    s = anomaly_summary_of(pred).first()
+    s = write_report(spark, pred, f"{out}/report")
     registry.record_run(
         spark, f"{out}/runs", SSH_MODEL,
         {"n_estimators": run.forest.n_trees, "contamination": contamination, "random_state": run.forest.seed},
