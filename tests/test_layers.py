@@ -48,3 +48,10 @@ def test_failing_layer_stops_the_run(spark, tmp_path):
 def test_unknown_layer(spark, tmp_path):
     with pytest.raises(ValueError):
         ssh.run_layers(spark, _lines(spark), str(tmp_path / "x"), layer="platinum")
+
+
+def test_missing_input_raises(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        ssh.ssh_bronze_load(spark, str(tmp_path / "nowhere"))
