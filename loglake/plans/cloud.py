@@ -8,6 +8,8 @@ NULL-rate gate raises.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from loglake.sources.tables import read_lines
 from loglake.workspace import run_dir
 
 TABLE = "tagged_log_lines"
+log = logging.getLogger(__name__)
 
 BRONZE_SCHEMA = T.StructType(
     [
@@ -184,7 +187,12 @@ def load_silver(spark: SparkSession, bronze_path: str, path: str, run_ts=RUN_TS)
     written = sinks.write_table(silver_from(parsed, run_ts), path, "json", compression="gzip")
     sinks.verify_count(spark, path, "json", written, SILVER_SCHEMA)
     silver = spark.read.schema(SILVER_SCHEMA).json(path)
-    return silver, null_rates_of(silver)
+    rates = null_rates_of(silver)
+    sinks.write_table(rates, path.rstrip("/") + ".null_rates", "parquet")
+    for row in rates.filter(F.col("warn")).collect():  # at most one row per checked column
+        log.warning("silver %s: %.2f%% NULL, above %.0f%%", row["column_name"], 100 * row["null_rate"],
+                    100 * row["threshold"])
+    return silver, rates
 
 
 def cloud_silver_load(spark: SparkSession, root: str) -> DataFrame:

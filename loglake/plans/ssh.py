@@ -195,7 +195,9 @@ def load_silver(spark: SparkSession, bronze_path: str, path: str, run_ts=RUN_TS)
     written = sinks.write_table(silver_from_bronze(bronze, run_ts), path, "json")
     sinks.verify_count(spark, path, "json", written, SILVER_SCHEMA)
     silver = spark.read.schema(SILVER_SCHEMA).json(path)
-    return silver, quality_summary_of(silver)
+    report = quality_summary_of(silver)
+    sinks.write_table(report, path.rstrip("/") + ".quality", "json")
+    return silver, report
 
 
 def gold_from_silver(silver: DataFrame, year: int = LOG_YEAR) -> DataFrame:
@@ -208,7 +210,10 @@ def load_gold(spark: SparkSession, silver_path: str, csv_path: str, year: int =
     gold = gold_from_silver(silver, year)
     sinks.export_single_csv(spark, gold, csv_path, ["source_file", "LineId"])
     stored = sinks.read_csv(spark, csv_path, GOLD_SCHEMA)
-    return stored, event_distribution_of(stored), component_distribution_of(stored)
+    events, hosts = event_distribution_of(stored), component_distribution_of(stored)
+    sinks.write_table(events, csv_path.rstrip("/") + ".events", "json")
+    sinks.write_table(hosts, csv_path.rstrip("/") + ".hosts", "json")
+    return stored, events, hosts
 
 
 LAYERS = ("bronze", "silver", "gold")
