@@ -42,3 +42,22 @@ def test_collapse_is_one_shuffle_on_the_line_key(spark, data_root):
     plan = _plan(ssh.gold_rows(spark, root))
     assert plan.count("Exchange hashpartitioning(source_file") == 1
     assert "SinglePartition" not in plan
+
+
+def test_forest_scores_distinct_vectors_and_broadcasts_them(spark):
+    from loglake.ml.forest import IsolationForest
+
+    df = spark.createDataFrame([(i, float(i % 5), float(i % 3)) for i in range(600)], "id long, a double, b double")
+    model = IsolationForest(["a", "b"], n_trees=10).fit(df, ["id"])
+    plan = _plan(model.score_raw(df))
+    assert "BroadcastHashJoin" in plan
+    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+
+
+def test_sessions_order_no_lines_per_address(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    rows = ssh.security_rows(spark, root)
+    plan = _plan(ssh_security.sessions_of(rows))
+    # The windows read the checkpointed per-chunk aggregate, never the scanned lines.
+    assert "Window" in plan and "FileScan" not in plan
+    assert "SinglePartition" not in plan
