@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import zlib
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ def record_run(spark: SparkSession, runs_path: str, model_name: str, params: dic
                model_path: str | None, features, status: str = "FINISHED", started_at: datetime | None = None) -> int:
     """Append one run to the registry table; returns its run id."""
     started_at = started_at or datetime.now(timezone.utc)
-    run_id = (int(started_at.timestamp() * 1_000_000) << 8) | (zlib.crc32(model_name.encode()) & 0xFF)
+    run_id = uuid.uuid4().int >> 65  # a random positive 63-bit id
     row = (
         run_id, model_name, started_at, status,
         tuple(params.get(k) for k in PARAM_FIELDS),
