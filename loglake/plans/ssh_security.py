@@ -141,7 +141,7 @@ def brute_force_campaigns(spark: SparkSession, root: str, gap_minutes: int = 30,
     """Failed-login campaigns: per source address, runs of failed logins with no silence above ``gap``.
 
     Sessions are built over failed logins only and kept when they hold at
-    least ``min_failures`` attempts; ranked by failures, then address and start.
+    least ``min_failures`` attempts.
     """
     failed = security_rows(spark, root).filter(F.col("is_failed"))
     sessions = sessions_of(failed, gap_seconds=gap_minutes * 60)
