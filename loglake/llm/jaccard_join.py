@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.llm.storage import components, key_table, may_hold, rows_of, stored
+from loglake.llm.storage import components, key_table, may_be_in, may_hold, stored
 from loglake.llm.words import U64, as_bytes, mixed, shingles, text_bytes
 
 # Shingles that so many documents of one batch hold count as widespread.
@@ -105,7 +105,7 @@ def _checked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, job: str) -> D
             .where("100 * least(n_a, n_b) >= 80 * greatest(n_a, n_b)").where(possible("n_a", "n_b", "sketch_a", "sketch_b")))
     near = stored(near.select("a", "b", "text_key_a", "text_key_b"), job)
     wanted = near.select(F.explode(F.array("text_key_a", "text_key_b")).alias("text_key")).distinct()
-    texts = rows_of(docs, wanted, "text_key").join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
+    texts = docs.where(may_be_in(wanted, "text_key")).join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
 
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:

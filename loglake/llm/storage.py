@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.workspace import run_dir
@@ -40,15 +40,18 @@ def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def rows_of(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose 64-bit ``column`` may be in ``keys``; spares the shuffle of most others."""
-    table = df.sparkSession.sparkContext.broadcast(key_table(keys, column))
+def may_be_in(keys: DataFrame, column: str) -> Column:
+    """A condition on 64-bit ``column`` that holds for all rows with a key in ``keys`` and few others.
+
+    Filtering by it before a join spares the shuffle of rows that can't match.
+    """
+    table = keys.sparkSession.sparkContext.broadcast(key_table(keys, column))
 
     @F.pandas_udf("boolean")
     def listed(values: pd.Series) -> pd.Series:
         return pd.Series(may_hold(table.value, values.fillna(0).to_numpy(np.int64).view(np.uint64)))
 
-    return df.where(listed(column))
+    return listed(column)
 
 
 def components(edges: DataFrame, job: str) -> DataFrame:
