@@ -10,6 +10,8 @@ run.  All of it is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from loglake.llm.storage import stored
 SEED = 17
 # Source weights are proportional to (documents of the source) ** BALANCE.
 BALANCE = 0.5
-# Above this mean, the whole part is taken as is and only the rest is random.
-LARGE_MEAN = 16
+# Larger means are the sum of equal parts up to this size, whose probabilities don't vanish.
+PART_MEAN = 200.0
 
 
 def hashed_uniform(seed: int, *columns: str | Column) -> Column:
@@ -27,23 +29,24 @@ def hashed_uniform(seed: int, *columns: str | Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
-def poisson(mean: Column, uniform: Column) -> Column:
-    """The least k whose Poisson probability of at most k reaches ``uniform``.
+def poisson(mean: Column, uniform: Callable[[Column], Column]) -> Column:
+    """The least k whose Poisson probability of at most k reaches ``uniform``, a number for each part of the mean."""
+    parts = F.greatest(F.lit(1), F.ceil(mean / PART_MEAN)).cast("int")
+    mean = mean / parts
+    steps = F.sequence(F.lit(1), (mean + 12 * F.sqrt(mean) + 20).cast("int"))
 
-    Means over ``LARGE_MEAN`` are a constant plus a Poisson variable, which
-    keeps the mean exact and the number of steps bounded.
-    """
-    fixed = F.when(mean > LARGE_MEAN, F.floor(mean - LARGE_MEAN)).otherwise(F.lit(0)).cast("double")
-    rest = mean - fixed
-    start = F.struct(F.exp(-rest).alias("term"), F.exp(-rest).alias("total"), F.lit(0).alias("k"))
-    steps = F.sequence(F.lit(1), F.lit(6 * LARGE_MEAN))
+    def one(part: Column) -> Column:
+        reach = uniform(part)
+        start = F.struct(F.exp(-mean).alias("term"), F.exp(-mean).alias("total"), F.lit(0).alias("k"))
+
+        def step(state: Column, k: Column) -> Column:
+            term = state["term"] * mean / k
+            return F.when(state["total"] >= reach, state).otherwise(
+                F.struct(term.alias("term"), (state["total"] + term).alias("total"), k.alias("k")))
 
-    def step(state: Column, k: Column) -> Column:
-        term = state["term"] * rest / k
-        return F.when(state["total"] >= uniform, state).otherwise(
-            F.struct(term.alias("term"), (state["total"] + term).alias("total"), k.alias("k")))
+        return F.aggregate(steps, start, step, lambda state: state["k"])
 
-    return (fixed + F.aggregate(steps, start, step, lambda state: state["k"])).cast("int")
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda total, part: total + one(part))
 
 
 def repetition_rates(documents: DataFrame, weights: DataFrame | None = None, size: float = 1.0) -> DataFrame:
@@ -74,7 +77,7 @@ def mix(documents: DataFrame, weights: DataFrame | None = None, size: float = 1.
     rates = stored(repetition_rates(documents, weights, size), "rates")  # its size then tells Spark whether to broadcast it
     rates = rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
     docs = documents.join(rates, documents["source"].eqNullSafe(F.col("_source")))
-    copies = poisson(F.col("_rate"), hashed_uniform(seed, "doc_id", F.crc32("text")))
+    copies = poisson(F.col("_rate"), lambda part: hashed_uniform(seed, part, "doc_id", F.crc32("text")))
     docs = docs.withColumn("_copies", copies).where("_copies > 0")
     docs = docs.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "_copy", F.crc32("text"))
