@@ -2,7 +2,8 @@
 
 All helpers return ``Column`` objects made of Spark built-ins, so they stay in
 whole-stage codegen and behave the same in batch and streaming plans.  Regex
-classes (``\\s``, ``\\d``, ``\\w``, ``\\b``) are Java's, which are ASCII-only.
+classes (``\\s``, ``\\d``, ``\\w``) are Java's, which are ASCII-only; ``\\b`` is not,
+so word edges are written as ``(?<!\\w)`` and ``(?!\\w)``.
 """
 
 from __future__ import annotations

@@ -18,7 +18,8 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 def utc_wall(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as ``TIMESTAMP_NTZ``."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_hour(ts: Column) -> Column:
@@ -53,7 +54,7 @@ def utc_instant(year, month, day, hour, minute, second) -> Column:
 
 def parse_hms(time_text: Column):
     """(hour, minute, second) ints of an exact ``HH:mm:ss`` text, else NULLs."""
-    ok = F.coalesce(time_text.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.lit(False))
+    ok = F.coalesce(time_text.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.lit(False))
     h = F.when(ok, F.substring(time_text, 1, 2).try_cast("int"))
     m = F.when(ok, F.substring(time_text, 4, 2).try_cast("int"))
     s = F.when(ok, F.substring(time_text, 7, 2).try_cast("int"))
@@ -63,7 +64,7 @@ def parse_hms(time_text: Column):
 
 def parse_ymd(date_text: Column):
     """(year, month, day) ints of an exact, real ``yyyy-MM-dd`` text, else NULLs."""
-    ok = F.coalesce(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
+    ok = F.coalesce(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit(False))
     y = F.substring(date_text, 1, 4).try_cast("int")
     mo = F.substring(date_text, 6, 2).try_cast("int")
     d = F.substring(date_text, 9, 2).try_cast("int")
@@ -94,9 +95,9 @@ def syslog_instant(month_name: Column, day_text: Column, time_text: Column, year
 def iso_instant(text: Column, with_millis: bool = False) -> Column:
     """UTC instant of ``yyyy-MM-dd HH:mm:ss`` (optionally ``.SSS``); NULL otherwise."""
     if with_millis:
-        pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+        pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
     else:
-        pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+        pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
     ok = F.coalesce(text.rlike(pattern), F.lit(False))
     y, mo, d = parse_ymd(F.substring(text, 1, 10))
     h, mi, s = parse_hms(F.substring(text, 12, 8))

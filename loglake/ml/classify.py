@@ -256,8 +256,9 @@ def cross_validate(pipeline: Pipeline, lr: LogisticRegression, rows: DataFrame,
     ev = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", parallelism=4)
     model = cv.fit(data)
+    chosen = max(range(len(grid)), key=model.avgMetrics.__getitem__)
     results = [
-        (pm[lr.regParam], pm[lr.maxIter], float(m)) for pm, m in zip(grid, model.avgMetrics)
+        (pm[lr.regParam], pm[lr.maxIter], float(m), k == chosen) for k, (pm, m) in enumerate(zip(grid, model.avgMetrics))
     ]
     return model, results
 
@@ -287,6 +288,4 @@ def classifier_tuning(spark: SparkSession, root: str) -> DataFrame:
     model.bestModel.write().overwrite().save(f"{out}/high_value_best")
     rows += [("high_value_logreg", *r) for r in results]
 
-    df = spark.createDataFrame(rows, "model string, reg_param double, max_iter int, avg_auc double")
-    best = df.groupBy("model").agg(F.max("avg_auc").alias("_best"))
-    return df.join(best, "model").withColumn("best", F.col("avg_auc") == F.col("_best")).drop("_best")
+    return spark.createDataFrame(rows, "model string, reg_param double, max_iter int, avg_auc double, best boolean")

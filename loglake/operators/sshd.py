@@ -33,11 +33,11 @@ DEFAULT_EVENT = "E0"
 
 # Template masks: (regex, replacement), applied in order, each to every match.
 TEMPLATE_MASKS = [
-    (r"\b\d{1,3}(?:\.\d{1,3}){3}\b", "<*>"),
-    (r"\bport\s+\d+\b", "port <*>"),
-    (r"\buser\s+\w+", "user <*>"),
-    (r"\buid=\d+", "uid=<*>"),
-    (r"\beuid=\d+", "euid=<*>"),
+    (r"(?<!\w)\d{1,3}(?:\.\d{1,3}){3}(?!\w)", "<*>"),
+    (r"(?<!\w)port\s+\d+(?!\w)", "port <*>"),
+    (r"(?<!\w)user\s+\w+", "user <*>"),
+    (r"(?<!\w)uid=\d+", "uid=<*>"),
+    (r"(?<!\w)euid=\d+", "euid=<*>"),
     (r"for\s+[\w.-]+\s+\[", "for <*> ["),
     (r"from\s+<\*>:\s+\d+:", "from <*>: <*>:"),
 ]
@@ -48,7 +48,7 @@ INVALID_USER_EVENTS = ["E12", "E13"]
 BREAK_IN_EVENTS = ["E27"]
 AUTH_FAILURE_EVENTS = ["E19", "E21"]
 
-IPV4_PATTERN = r"\b\d{1,3}(\.\d{1,3}){3}\b"
+IPV4_PATTERN = r"(?<!\w)\d{1,3}(\.\d{1,3}){3}(?!\w)"
 
 SILVER_COLUMNS = [
     "LineId", "source_file", "Date", "Day", "Time", "Component", "Pid", "Content",
@@ -102,8 +102,8 @@ def quality_checks(df: DataFrame) -> DataFrame:
         return F.col(c).isNotNull() & (F.col(c) != "")
 
     complete = filled("Date") & filled("Day") & filled("Time") & filled("Content")
-    time_ok = F.col("Time").rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    pid_ok = F.col("Pid").rlike(r"^[0-9]+$")
+    time_ok = F.col("Time").rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    pid_ok = F.col("Pid").rlike(r"^[0-9]+\z")
     month_ok = F.col("Date").isin(tm.MONTHS)
     out = df.withColumns(
         {

@@ -159,11 +159,17 @@ def template_catalog(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- layer jobs
 
 def load_bronze(spark: SparkSession, lines: DataFrame, path: str, run_ts=RUN_TS, mode: str = "overwrite") -> DataFrame:
-    """Land distinct raw lines as bronze Parquet, verify the stored count, return the table."""
-    bronze = distinct_bronze(lines, run_ts)
+    """Land distinct raw lines as bronze Parquet, verify the stored count, return the table.
+
+    ``append`` adds only lines that the table doesn't hold yet, so a load can be repeated.
+    """
+    bronze, before = distinct_bronze(lines, run_ts), 0
+    if mode == "append":
+        stored = spark.read.schema(BRONZE_SCHEMA).parquet(path)
+        before = stored.count()
+        bronze = bronze.join(stored.select("source_file", "LineId"), ["source_file", "LineId"], "left_anti").select(*BRONZE_SCHEMA.names)
     written = sinks.write_table(bronze, path, "parquet", mode, compression="snappy")
-    if mode == "overwrite":
-        sinks.verify_count(spark, path, "parquet", written, BRONZE_SCHEMA)
+    sinks.verify_count(spark, path, "parquet", before + written, BRONZE_SCHEMA)
     return spark.read.schema(BRONZE_SCHEMA).parquet(path)
 
 
@@ -204,15 +210,19 @@ def gold_from_silver(silver: DataFrame, year: int = LOG_YEAR) -> DataFrame:
     return sshd.display_datetime(silver.filter(F.col("overall_quality") == "PASS"), year).select(*sshd.GOLD_COLUMNS)
 
 
-def load_gold(spark: SparkSession, silver_path: str, csv_path: str, year: int = LOG_YEAR):
-    """Silver JSON -> gold; exports one ordered CSV; returns (gold, top events, rows per host)."""
+def load_gold(spark: SparkSession, silver_path: str, path: str, year: int = LOG_YEAR):
+    """Silver JSON -> gold Parquet; returns (gold, top events, rows per host).
+
+    The same rows are also exported as one ordered CSV file beside it, which no other step reads.
+    """
     silver = spark.read.schema(SILVER_SCHEMA).json(silver_path)
-    gold = gold_from_silver(silver, year)
-    sinks.export_single_csv(spark, gold, csv_path, ["source_file", "LineId"])
-    stored = sinks.read_csv(spark, csv_path, GOLD_SCHEMA)
+    written = sinks.write_table(gold_from_silver(silver, year), path)
+    sinks.verify_count(spark, path, "parquet", written, GOLD_SCHEMA)
+    stored = spark.read.schema(GOLD_SCHEMA).parquet(path).select(*sshd.GOLD_COLUMNS)
+    sinks.export_single_csv(spark, stored, path.rstrip("/") + ".csv", ["source_file", "LineId"])
     events, hosts = event_distribution_of(stored), component_distribution_of(stored)
-    sinks.write_table(events, csv_path.rstrip("/") + ".events", "json")
-    sinks.write_table(hosts, csv_path.rstrip("/") + ".hosts", "json")
+    sinks.write_table(events, path.rstrip("/") + ".events", "json")
+    sinks.write_table(hosts, path.rstrip("/") + ".hosts", "json")
     return stored, events, hosts
 
 
@@ -230,7 +240,7 @@ def run_layers(spark: SparkSession, lines: DataFrame, out_dir: str, layer: str =
     if layer not in LAYERS + ("all",):
         raise ValueError(f"unknown layer {layer!r}")
     todo = LAYERS if layer == "all" else (layer,)
-    paths = {"bronze": f"{out_dir}/bronze", "silver": f"{out_dir}/silver", "gold": f"{out_dir}/gold.csv"}
+    paths = {"bronze": f"{out_dir}/bronze", "silver": f"{out_dir}/silver", "gold": f"{out_dir}/gold"}
     status, result = [], None
     for name in todo:
         try:
@@ -242,7 +252,7 @@ def run_layers(spark: SparkSession, lines: DataFrame, out_dir: str, layer: str =
                 result, _, _ = load_gold(spark, paths["silver"], paths["gold"], year)
             status.append((name, "ok", paths[name]))
         except Exception as exc:
-            status.append((name, "failed", str(exc)[:500]))
+            status.append((name, "failed", str(exc)))
             raise LayerFailed(name, status) from exc
     return result, status
 
@@ -268,7 +278,7 @@ def ssh_silver_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ssh_gold_load(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze -> silver -> gold; returns the exported gold table."""
+    """Bronze -> silver -> gold; returns the stored gold table."""
     result, _ = run_layers(spark, read_lines(spark, root, TABLE), run_dir(spark, "ssh-gold"))
     return result
 

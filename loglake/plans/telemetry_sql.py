@@ -45,7 +45,7 @@ UNION ALL SELECT 'anomaly_share', CASE WHEN p <> 0 THEN a / p END FROM t
 """
 
 METRIC_SERIES = SAMPLES_CTE + """
-, l AS (SELECT labels.layer AS layer, metric, ts, value FROM s WHERE value IS NOT NULL AND labels.layer IS NOT NULL)
+, l AS (SELECT labels.layer AS layer, metric, ts, value FROM s WHERE labels.layer IS NOT NULL)
 , layers AS (SELECT DISTINCT layer FROM l)
 , buckets AS (SELECT TIMESTAMPTZ '2024-12-19 23:00:00+00' + i * INTERVAL 1 MINUTE AS bucket_start FROM range(60) t(i))
 SELECT layers.layer, bucket_start,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +42,6 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
-# Timestamps in exported text keep their microseconds.
-TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class UnsupportedFormat(ValueError):
@@ -85,13 +84,13 @@ def extract_events(spark: SparkSession, path: str, schema: T.StructType = WEB_EV
     present = _present_columns(spark, path, fmt)
     diffs = events.validate_schema(spark, spark.createDataFrame([], present), schema)
     if fmt == "csv":
-        raw = spark.read.options(**sinks.CSV_OPTIONS, timestampFormat=TEXT_TIMESTAMP_FORMAT).csv(path)
+        raw = spark.read.options(**sinks.CSV_OPTIONS, timestampFormat=sinks.TEXT_TIMESTAMP_FORMAT).csv(path)
         lookup = {c.lower(): c for c in raw.columns}
         df = raw.select(
             *[F.col(f"`{lookup[f.name.lower()]}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
         )
     else:
-        df = spark.read.schema(schema).option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
+        df = spark.read.schema(schema).option("timestampFormat", sinks.TEXT_TIMESTAMP_FORMAT).json(path)
     return df, diffs
 
 
@@ -106,7 +105,9 @@ def load_with_history(spark: SparkSession, enriched: DataFrame, path: str, histo
     table_rows = spark.read.schema(ENRICHED_SCHEMA).parquet(path).count()
     try:
         previous = spark.read.schema(HISTORY_SCHEMA).parquet(history_path).count()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         previous = 0
     processing_date = run_date.strftime("%Y-%m-%d")
     audit = spark.createDataFrame(

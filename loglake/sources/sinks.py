@@ -26,6 +26,8 @@ CSV_OPTIONS = {
     "nullValue": CSV_NULL,
     "encoding": "UTF-8",
 }
+# Timestamps in text keep their microseconds.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class WriteCountMismatch(RuntimeError):
@@ -57,6 +59,8 @@ def write_table(
         writer = writer.option("compression", compression)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
+    if fmt in ("json", "csv"):
+        writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
@@ -93,13 +97,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def export_single_csv(spark: SparkSession, df: DataFrame, path: str, order_by) -> int:
     """Write ``df`` as exactly one CSV file at ``path``, ordered by ``order_by``.
 
-    The sort runs distributed (range partitions); only the final write is a
-    single task, which reads the sorted partitions in order.  Meant for
-    results a person or another tool reads as one file.
+    One task sorts and writes all rows, which is what one ordered file takes.
+    Meant for results a person or another tool reads as one file.
     """
     staging = path.rstrip("/") + ".parts"
-    observed, obs = counted(df.orderBy(*order_by), f"export:{path}")
-    observed.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(staging)
+    observed, obs = counted(df.repartition(1).sortWithinPartitions(*order_by), f"export:{path}")
+    observed.write.mode("overwrite").options(timestampFormat=TEXT_TIMESTAMP_FORMAT, **CSV_OPTIONS).csv(staging)
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     src_dir = jvm.org.apache.hadoop.fs.Path(staging)

@@ -2,30 +2,31 @@
 
 Files land in a directory over time (days late, some twice).  Each job reads
 the directory as a file stream with a checkpoint, so a restart resumes at the
-first unprocessed file.  Re-deliveries are dropped by streaming
-de-duplication on the line key, held for a bounded event-time delay.
-Sinks are ``foreachBatch`` writers that overwrite their own
-``batch_id=N`` folder, so a replayed micro-batch rewrites the same rows
-instead of appending them twice.
+first unprocessed file.  Every micro-batch leaves out lines that earlier batches
+stored, however long ago, and writes into its own ``batch_id=N`` folder, so a
+replayed batch overwrites its rows instead of appending them twice.  No result
+depends on how late a line or a second delivery is.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions import text as tx
 from loglake.functions import times as tm
 from loglake.operators import sshd
 from loglake.plans.defaults import LOG_YEAR
+from loglake.sources.lines import first_landed
+from loglake.sources.sinks import write_table
 from loglake.sources.tables import LINE_SCHEMA
 
-DEDUP_DELAY = "10 days"
-LATE_DELAY = "10 days"
 WINDOW = "10 minutes"
 KEY = ["source_file", "line_no"]
+KEY_SCHEMA = "source_file string, line_no bigint, batch_id int"
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,11 +37,29 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> int:
-    """Overwrite this batch's own folder; a replay of the batch rewrites the same rows."""
-    n = df.count()
-    df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
-    return n
+def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What batches before ``batch_id`` stored at ``path``; empty before the first write."""
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return stored.filter(F.col("batch_id") < batch_id)
+
+
+def new_lines(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """The batch's lines that no earlier batch had, each once, stored under ``lines``.
+
+    Only stored keys of files that the batch holds are compared.
+    """
+    spark = batch.sparkSession
+    known = earlier_batches(spark, f"{out_dir}/lines", KEY_SCHEMA, batch_id)
+    known = known.join(batch.select("source_file").distinct(), "source_file", "left_semi").select(*KEY)
+    fresh = first_landed(batch).join(known, KEY, "left_anti")
+    path = f"{out_dir}/lines/batch_id={batch_id}"
+    write_table(fresh, path)
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -53,38 +72,29 @@ def _run(query_writer, checkpoint: str) -> None:
 # --------------------------------------------------------------------------- incremental layers
 
 def ingest_ssh(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, year: int = LOG_YEAR,
-               max_files_per_trigger: int | None = 1, dedup_delay: str = DEDUP_DELAY) -> None:
+               max_files_per_trigger: int | None = 1) -> None:
     """Process newly landed files into bronze, silver, gold, model input and a batch summary."""
-    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
-    fresh = lines.withWatermark("landed_at", dedup_delay).dropDuplicatesWithinWatermark(KEY)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            silver = sshd.refine(batch).withColumnRenamed("line_no", "LineId")
-            gold = sshd.display_datetime(silver.filter(F.col("overall_quality") == "PASS"), year)
-            outputs = {
-                "bronze": _write_batch(batch.select(F.col("line_no").alias("LineId"), F.col("value").alias("raw_log"),
-                                                    "landed_at", "source_file"), f"{out_dir}/bronze", batch_id),
-                "silver": _write_batch(silver.select(*sshd.SILVER_COLUMNS[:-1]), f"{out_dir}/silver", batch_id),
-                "gold": _write_batch(gold.select(*sshd.GOLD_COLUMNS), f"{out_dir}/gold", batch_id),
-                "model_input": _write_batch(
-                    gold.select("source_file", "LineId", "datetime", F.col("Component").alias("hostname"),
-                                F.lit("sshd").alias("process"), F.col("Content").alias("message")),
-                    f"{out_dir}/model_input", batch_id),
-            }
-            now = datetime.now(timezone.utc)
-            summary = batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(batch_id).alias("batch_id"), "source_file", "rows",
-                F.lit(outputs["gold"]).alias("gold_rows_in_batch"),
-                F.lit(outputs["silver"]).alias("silver_rows_in_batch"),
-                F.lit(now).alias("processed_at"),
-            )
-            summary.write.mode("overwrite").json(f"{out_dir}/summary/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    _run(fresh.writeStream.foreachBatch(each_batch), checkpoint)
+        fresh = new_lines(batch, batch_id, out_dir)
+        silver = sshd.refine(fresh).withColumnRenamed("line_no", "LineId")
+        gold = sshd.display_datetime(silver.filter(F.col("overall_quality") == "PASS"), year)
+        layers = {
+            "bronze": fresh.select(F.col("line_no").alias("LineId"), F.col("value").alias("raw_log"), "landed_at", "source_file"),
+            "silver": silver.select(*sshd.SILVER_COLUMNS[:-1]),
+            "gold": gold.select(*sshd.GOLD_COLUMNS),
+            "model_input": gold.select("source_file", "LineId", "datetime", F.col("Component").alias("hostname"),
+                                       F.lit("sshd").alias("process"), F.col("Content").alias("message")),
+        }
+        rows = {name: write_table(df, f"{out_dir}/{name}/batch_id={batch_id}") for name, df in layers.items()}
+        summary = fresh.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(batch_id).alias("batch_id"), "source_file", "rows",
+            F.lit(rows["gold"]).alias("gold_rows_in_batch"),
+            F.lit(rows["silver"]).alias("silver_rows_in_batch"),
+            F.lit(datetime.now(timezone.utc)).alias("processed_at"),
+        )
+        write_table(summary, f"{out_dir}/summary/batch_id={batch_id}", "json")
+
+    _run(landed_lines(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each_batch), checkpoint)
 
 
 def read_layer(spark: SparkSession, out_dir: str, layer: str) -> DataFrame:
@@ -94,11 +104,7 @@ def read_layer(spark: SparkSession, out_dir: str, layer: str) -> DataFrame:
 # --------------------------------------------------------------------------- failed logins per window
 
 def timed_lines(lines: DataFrame, year: int = LOG_YEAR) -> DataFrame:
-    """Landed lines with a real syslog ``event_time`` (other lines cannot be in any window).
-
-    The filter on the stamp is evaluated before the stream's de-duplication,
-    so the stamp is read with one compact strict-pattern expression.
-    """
+    """Landed lines with a real syslog ``event_time`` (other lines cannot be in any window)."""
     toks = tx.ws_tokens(F.col("value"))
     stamp = tm.syslog_instant(tx.token(toks, 0), tx.token(toks, 1), tx.token(toks, 2), year)
     stamped = lines.select(*KEY, "value", "landed_at", stamp.alias("event_time"))
@@ -120,10 +126,8 @@ def attempt_counts(rows: DataFrame, window: str = WINDOW) -> DataFrame:
     """Per (window, source address, host, tried user): failed logins, first and last time.
 
     Windows are summed from these rows when read, so hosts and users are
-    counted exactly without keeping any set in the stream's state, and one
-    busy address is spread over as many state keys as it has (host, user)
-    pairs.  Non-failing lines only add groups with zero failures; the
-    conditions sit inside the aggregates so the parse is computed once.
+    counted exactly over all batches, and one busy address is spread over as
+    many keys as it has (host, user) pairs.
     """
     failed = F.col("failed")
     return rows.groupBy(F.window("event_time", window).alias("w"), "source_ip", "Component", "user").agg(
@@ -136,14 +140,10 @@ def attempt_counts(rows: DataFrame, window: str = WINDOW) -> DataFrame:
     )
 
 
-ATTEMPT_KEY = ["source_ip", "window_start", "Component", "user"]
 WINDOW_KEY = ["source_ip", "window_start"]
-
-
-def _latest(versions: DataFrame) -> DataFrame:
-    """The row of each attempt key written by the greatest batch id."""
-    w = Window.partitionBy(*ATTEMPT_KEY).orderBy(F.col("batch_id").desc())
-    return versions.withColumn("_v", F.row_number().over(w)).filter("_v = 1").drop("_v", "batch_id")
+ATTEMPT_SCHEMA = ("source_ip string, window_start timestamp, window_end timestamp, Component string, user string, "
+                  "failures bigint, first_seen timestamp, last_seen timestamp, batch_id int, day date")
+ALERT_SCHEMA = "source_ip string, window_start timestamp, raised_at timestamp, batch_id int"
 
 
 def _windows_of(attempts: DataFrame) -> DataFrame:
@@ -157,54 +157,35 @@ def _windows_of(attempts: DataFrame) -> DataFrame:
 
 
 def track_failed_windows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                         late_delay: str = LATE_DELAY, threshold: int | None = None,
-                         max_files_per_trigger: int | None = 1) -> None:
-    """Stream failed-login attempt counts (update mode) into a versioned table; optionally raise alerts.
-
-    Each micro-batch writes the attempt rows it changed under its batch id
-    (partitioned by window day); the current value of a row is the one from
-    the greatest batch id.  With ``threshold``, windows whose current total
-    reaches it are appended once to ``alerts_raised``.
-    """
-    lines = timed_lines(landed_lines(spark, landing_dir, max_files_per_trigger))
-    fresh = lines.withWatermark("event_time", late_delay).dropDuplicatesWithinWatermark(KEY)
-    counts = attempt_counts(login_fields(fresh))
-    versions_path = f"{out_dir}/attempts"
+                         threshold: int | None = None, max_files_per_trigger: int | None = 1) -> None:
+    """Add each batch's failed-login attempts to a table of counts; optionally raise alerts.
 
+    A window's value is the sum of its rows over all batches.  With
+    ``threshold``, windows whose sum reaches it are appended once to
+    ``alerts_raised``.
+    """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.filter(F.col("source_ip").isNotNull() & (F.col("failures") > 0)).withColumn(
-            "day", F.to_date(tm.utc_wall(F.col("window_start")))
-        )
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").partitionBy("day").parquet(f"{versions_path}/batch_id={batch_id}")
-            if threshold is not None:
-                touched = batch.select(*WINDOW_KEY, "day").distinct()
-                days = [r["day"] for r in touched.select("day").distinct().collect()]
-                stored = spark.read.parquet(versions_path).filter(
-                    (F.col("batch_id") <= batch_id) & F.col("day").isin(days)
-                )
-                current = _windows_of(_latest(stored.join(touched, [*WINDOW_KEY, "day"], "left_semi").drop("day")))
-                hot = current.filter(F.col("failures") >= threshold).select(*WINDOW_KEY)
-                raised_path = f"{out_dir}/alerts_raised"
-                if batch_id > 0:
-                    try:
-                        earlier = spark.read.parquet(raised_path).filter(F.col("batch_id") < batch_id)
-                        hot = hot.join(earlier.select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
-                    except Exception:
-                        pass
-                hot.withColumn("raised_at", F.lit(datetime.now(timezone.utc))).write.mode("overwrite").parquet(
-                    f"{raised_path}/batch_id={batch_id}"
-                )
-        finally:
-            batch.unpersist()
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint)
+        counts = attempt_counts(login_fields(timed_lines(new_lines(batch, batch_id, out_dir))))
+        counts = counts.filter(F.col("source_ip").isNotNull() & (F.col("failures") > 0))
+        path = f"{out_dir}/attempts"
+        write_table(counts.withColumn("day", F.to_date(tm.utc_wall(F.col("window_start")))), f"{path}/batch_id={batch_id}",
+                    partition_by=["day"])
+        if threshold is None:
+            return
+        session = batch.sparkSession
+        stored = earlier_batches(session, path, ATTEMPT_SCHEMA, batch_id + 1)
+        touched = stored.filter(F.col("batch_id") == batch_id).select(*WINDOW_KEY, "day").distinct()
+        current = _windows_of(stored.join(touched, [*WINDOW_KEY, "day"], "left_semi"))
+        raised = earlier_batches(session, f"{out_dir}/alerts_raised", ALERT_SCHEMA, batch_id)
+        hot = current.filter(F.col("failures") >= threshold).select(*WINDOW_KEY).join(raised, WINDOW_KEY, "left_anti")
+        write_table(hot.withColumn("raised_at", F.lit(datetime.now(timezone.utc))), f"{out_dir}/alerts_raised/batch_id={batch_id}")
+
+    _run(landed_lines(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each_batch), checkpoint)
 
 
 def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every window's current failures, distinct hosts and users, first and last time."""
-    return _windows_of(_latest(spark.read.parquet(f"{out_dir}/attempts").drop("day")))
+    """Every window's failures, distinct hosts and users, first and last time over all batches."""
+    return _windows_of(spark.read.schema(ATTEMPT_SCHEMA).parquet(f"{out_dir}/attempts"))
 
 
 def current_alerts(spark: SparkSession, out_dir: str, threshold: int) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglake.plans import ssh
 
@@ -55,3 +56,18 @@ def test_missing_input_raises(spark, tmp_path):
 
     with pytest.raises(AnalysisException):
         ssh.ssh_bronze_load(spark, str(tmp_path / "nowhere"))
+
+
+def test_bronze_append_adds_only_new_lines(spark, tmp_path):
+    path, lines = str(tmp_path / "bronze"), _lines(spark)
+    size = ssh.load_bronze(spark, lines, path).count()
+    assert ssh.load_bronze(spark, lines, path, mode="append").count() == size
+    more = lines.limit(1).withColumn("source_file", F.lit("another"))
+    assert ssh.load_bronze(spark, more, path, mode="append").count() == size + 1
+
+
+def test_run_time_keeps_its_microseconds_in_text(spark, tmp_path):
+    run_ts = datetime(2024, 12, 20, 1, 2, 3, 123456, tzinfo=timezone.utc)
+    ssh.load_bronze(spark, _lines(spark), str(tmp_path / "bronze"), run_ts)
+    silver, _ = ssh.load_silver(spark, str(tmp_path / "bronze"), str(tmp_path / "silver"), run_ts)
+    assert silver.agg(F.min(F.unix_micros("ingestion_timestamp") % 1_000_000)).first()[0] == 123456

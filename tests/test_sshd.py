@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from loglake.functions import times
 from loglake.operators import sshd
 
 # The log lines below are made up for the tests; addresses are documentation ranges.
@@ -109,3 +110,22 @@ def test_parse_is_partition_independent(spark):
     many = sorted(map(tuple, sshd.refine(df.repartition(7)).collect()))
     assert one == many
     assert df.select(F.count(F.lit(1))).first()[0] == 28
+
+
+def test_word_edges_and_time_ends_are_exact(spark):
+    row = spark.createDataFrame([("é10.0.0.1 port 22", "10:00:00\u0085")], "Content string, Time string")
+    row = sshd.mask_templates(row).withColumns({c: F.lit("x") for c in ("Date", "Day", "Pid")})
+    out = sshd.quality_checks(row).first()
+    assert out["EventTemplate"] == "é<*> port <*>"
+    assert out["quality_time_format"] == "FAIL"
+
+
+def test_utc_hour_across_a_clock_change(spark):
+    stamps = spark.createDataFrame([("2024-11-03T05:30:00Z",), ("2024-11-03T06:30:00Z",)], "t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = [r[0] for r in stamps.select(times.utc_hour(F.col("t").cast("timestamp"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == [5, 6]

@@ -50,3 +50,27 @@ def test_restart_redelivery_and_late_file(spark, tmp_path):
     raised = spark.read.parquet(out + "_w/alerts_raised")
     assert raised.select("source_ip", "window_start").count() == 1
     assert raised.filter(F.col("source_ip") == "203.0.113.7").count() == 1
+
+
+def test_second_delivery_weeks_later_and_a_stamp_from_the_future(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    first = [("f1", i + 1, FAIL.format(d=1, m=i), _utc(2024, 12, 1)) for i in range(2)]
+    future = [("f2", 1, FAIL.format(d=31, m=0), _utc(2024, 12, 23))]
+    late = [("f3", 1, FAIL.format(d=2, m=0), _utc(2024, 12, 24))]
+    for k, rows in enumerate((first, future, late + [(*r[:3], _utc(2024, 12, 24)) for r in first])):
+        _land(spark, f"{landing}/d{k}", rows)
+        ssh_stream.ingest_ssh(spark, f"{landing}/*", out, out + "_c")
+        ssh_stream.track_failed_windows(spark, f"{landing}/*", out + "_w", out + "_wc")
+    assert ssh_stream.read_layer(spark, out, "gold").count() == 4
+    assert ssh_stream.read_layer(spark, out, "model_input").count() == 4
+    summary = spark.read.json(f"{out}/summary").collect()
+    assert sorted((r["source_file"], r["rows"]) for r in summary) == [("f1", 2), ("f2", 1), ("f3", 1)]
+    windows = ssh_stream.current_windows(spark, out + "_w").collect()
+    assert sorted((w.window_start.day, w.failures) for w in windows) == [(1, 2), (2, 1), (31, 1)]
+
+
+def test_replayed_batch_writes_the_same_rows(spark, tmp_path):
+    rows = [("f1", i + 1, FAIL.format(d=1, m=i), _utc(2024, 12, 1)) for i in range(3)]
+    batch = spark.createDataFrame(rows, LINE_SCHEMA)
+    out = str(tmp_path / "out")
+    assert [ssh_stream.new_lines(batch, k, out).count() for k in (0, 0, 1, 1)] == [3, 3, 0, 0]
