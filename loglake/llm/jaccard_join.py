@@ -6,12 +6,18 @@ holds in one segment is a signature.  Two classes that share 80 % of their
 shingles differ in at most a ninth of their summed sizes, and every difference
 spoils one segment, so among the first ``size / 4 + 1`` signatures of both, in
 any order that is the same for all, at least one is common to both.  The order
-puts signatures of widespread shingles last, because they cost most.  Pairs that
-meet in a signature are checked on their whole sets.
+puts signatures of widespread shingles last, because they cost most.
+
+A signature's place in that order says more: at the first one that two sets have
+in common, all that come before it are differences.  Too many of them, and the
+pair is never formed.  So edited copies of one text, each with many shingles of
+its own, don't meet in what is left of the text.  The other pairs are checked on
+their whole sets.
 
 Near copies come in large groups, so not every pair of a group is formed: all
-members of a signature are checked against its least member, what links is
-merged, and only members of different components are then paired.
+members of a signature are checked against the one with the fewest differences
+before it, what links is merged, and only members of different components are
+then paired.
 """
 
 from __future__ import annotations
@@ -28,7 +34,9 @@ from loglake.llm.words import U64, as_bytes, mixed, shingles, text_bytes
 # Shingles that so many documents of one batch hold count as widespread.
 WIDESPREAD = 8
 # Below this size every shingle is a segment of its own.
-SMALL = 64
+SMALL = 2048
+# Of two sets with n_1 and n_2 shingles, neither has more than (5 * n_1 - 4 * n_2) / 9 that the other lacks, seen from its side.
+CLOSE = "9 * place_1 <= 5 * n_1 - 4 * n_2 and 9 * place_2 <= 5 * n_2 - 4 * n_1"
 SKETCH_BITS = 1024
 
 
@@ -56,8 +64,12 @@ def _described(batches):
         ], ["doc_id", "text_key", "n_shingles", "node", "sketch", "widespread"])
 
 
-def signatures(found: np.ndarray, widespread: np.ndarray) -> np.ndarray:
-    """The signatures that a set of ascending shingle hashes must show to meet every partner."""
+def signatures(found: np.ndarray, widespread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures that a set of ascending shingle hashes must show to meet every partner, and their places.
+
+    A place is the number of shingles before the signature; 0 where segments hold several, as one difference may spoil
+    the segment on both sides.
+    """
     size, out = len(found), []
     flags, content = may_hold(widespread, found), mixed(found + U64(1))
     for band in sorted({_band(size), _band(size * 5 // 4)}):
@@ -68,9 +80,9 @@ def signatures(found: np.ndarray, widespread: np.ndarray) -> np.ndarray:
             starts = np.arange(size)
         costly = np.logical_and.reduceat(flags, starts)
         key = (mixed(np.add.reduceat(content, starts) + U64(band)) >> U64(1)) | (costly.astype(U64) << U64(63))
-        most = size // 4 + 1
-        out.append(key if len(key) <= most else np.partition(key, most - 1)[:most])
-    return np.concatenate(out)
+        key = np.sort(key)[: size // (4 if band else 5) + 1]
+        out.append((key, np.zeros(len(key), np.int64) if band else np.arange(len(key))))
+    return tuple(map(np.concatenate, zip(*out)))
 
 
 def _band(size: int) -> int:
@@ -78,17 +90,25 @@ def _band(size: int) -> int:
 
 
 def _signed(texts: DataFrame, widespread) -> DataFrame:
+    """(signature, node, size) of each text; ``size`` holds the signature's place above 32 bits for the number of shingles."""
     def run(batches):
         for batch in batches:
-            keys, nodes = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
+            rows = [(np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for found in map(shingles, text_bytes(batch.column("text"))):
                 if len(found):
-                    keys.append(signatures(found, widespread.value))
-                    nodes.append(np.full(len(keys[-1]), _class(found), np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["signature", "node"])
+                    keys, places = signatures(found, widespread.value)
+                    rows.append((keys, np.full(len(keys), _class(found), np.int64), places << 32 | len(found)))
+            keys, nodes, sizes = map(np.concatenate, zip(*rows))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.view(np.int64), nodes, sizes)], ["signature", "node", "size"])
+
+    return texts.mapInArrow(run, "signature long, node long, size long")
+
 
-    return texts.mapInArrow(run, "signature long, node long")
+def _sized(members: DataFrame, side: int) -> DataFrame:
+    """``members`` with each column but the signature named for its side of a pair, and ``size`` taken apart."""
+    named = members.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in members.columns if c != "signature"))
+    size = F.col(f"size_{side}")
+    return named.withColumn(f"place_{side}", F.shiftright(size, 32)).withColumn(f"n_{side}", size.bitwiseAND(0xFFFFFFFF)).drop(size)
 
 
 def _checked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, job: str) -> DataFrame:
@@ -141,19 +161,22 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         key_table(described.select(F.explode("widespread").alias("shingle")), "shingle"))
 
     signed = _signed(docs.select("text"), widespread)
-    shared = signed.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    met = stored(signed.join(shared.select("signature", "first"), "signature"), "signatures")
-    tried = stored(met.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    shared = signed.groupBy("signature").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.min_by("node", "size").alias("hub"), F.min("size").alias("hub_size"))
+    met = stored(signed.join(shared.where("low != high").select("signature", "hub", "hub_size"), "signature"), "signatures")
+    hubs = _sized(met.select("signature", "node", "size", "hub", "hub_size"), 1).select(
+        "node_1", "place_1", "n_1", F.col("hub_1").alias("node_2"), F.shiftright("hub_size_1", 32).alias("place_2"),
+        F.col("hub_size_1").bitwiseAND(0xFFFFFFFF).alias("n_2"))
+    pair = F.least("node_1", "node_2").alias("a"), F.greatest("node_1", "node_2").alias("b")
+    tried = stored(hubs.where("node_1 != node_2").where(CLOSE).select(*pair).distinct(), "pairs")
     links = _checked(tried, nodes, docs, "links")
 
     merged = components(links, "components")
-    met = met.select("signature", "node").distinct().join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    met = met.select("signature", "node", "size").distinct().join(merged, "node", "left")
+    met = met.withColumn("component", F.coalesce("component", "node"))
     apart = met.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    met = stored(met.join(apart.select("signature"), "signature").select("signature", "node", "component")
-                 .join(nodes.select("node", "n"), "node"), "signatures")
-    other = met.select("signature", *(F.col(c).alias(f"{c}_2") for c in ("node", "component", "n")))
-    rest = (met.join(other, "signature").where("component < component_2 and 100 * least(n, n_2) >= 80 * greatest(n, n_2)")
-            .select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct())
+    met = stored(met.join(apart.select("signature"), "signature"), "signatures")
+    rest = _sized(met, 1).join(_sized(met, 2), "signature").where("component_1 < component_2").where(CLOSE).select(*pair).distinct()
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(_checked(rest, nodes, docs, "links"))
 
