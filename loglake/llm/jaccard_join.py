@@ -5,7 +5,8 @@ hashes is cut into segments, finer for larger sets (a size band); what a class
 holds in one segment is a signature.  Two classes that share 80 % of their
 shingles differ in at most a ninth of their summed sizes, and every difference
 spoils one segment, so among the first ``size / 4 + 1`` signatures of both, in
-any order that is the same for all, at least one is common to both.  The order
+any order that is the same for all, at least one is common to both; where every
+segment is one shingle, ``size / 5 + 1`` will do.  The order
 puts signatures of widespread shingles last, because they cost most.
 
 A signature's place in that order says more: at the first one that two sets have
