@@ -91,14 +91,20 @@ def _band(size: int) -> int:
 
 
 def _signed(texts: DataFrame, widespread) -> DataFrame:
-    """(signature, node, size) of each text; ``size`` holds the signature's place above 32 bits for the number of shingles."""
+    """(signature, node, size) of each class; ``size`` holds the signature's place above 32 bits for the number of shingles.
+
+    A task writes a class once, however many copies it reads; copies in several tasks repeat its rows.
+    """
     def run(batches):
+        written = set()
         for batch in batches:
             rows = [(np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for found in map(shingles, text_bytes(batch.column("text"))):
-                if len(found):
+                node = _class(found)
+                if node is not None and node not in written:
+                    written.add(node)
                     keys, places = signatures(found, widespread.value)
-                    rows.append((keys, np.full(len(keys), _class(found), np.int64), places << 32 | len(found)))
+                    rows.append((keys, np.full(len(keys), node, np.int64), places << 32 | len(found)))
             keys, nodes, sizes = map(np.concatenate, zip(*rows))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.view(np.int64), nodes, sizes)], ["signature", "node", "size"])
 
@@ -161,7 +167,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     widespread = docs.sparkSession.sparkContext.broadcast(
         key_table(described.select(F.explode("widespread").alias("shingle")), "shingle"))
 
-    signed = _signed(docs.select("text"), widespread)
+    # Dealt out once: the summary of each signature and the join with it read the same shuffle.
+    signed = _signed(docs.select("text"), widespread).repartition("signature")
     shared = signed.groupBy("signature").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.min_by("node", "size").alias("hub"), F.min("size").alias("hub_size"))
     met = stored(signed.join(shared.where("low != high").select("signature", "hub", "hub_size"), "signature"), "signatures")
