@@ -38,15 +38,24 @@ WIDESPREAD = 8
 SMALL = 2048
 # Of two sets with n_1 and n_2 shingles, neither has more than (5 * n_1 - 4 * n_2) / 9 that the other lacks, seen from its side.
 CLOSE = "9 * place_1 <= 5 * n_1 - 4 * n_2 and 9 * place_2 <= 5 * n_2 - 4 * n_1"
+# The fewest bits of a sketch; larger sets have about as many bits as shingles.
 SKETCH_BITS = 1024
 
 
 def _sketch(found: np.ndarray) -> bytes:
     """Per bit, whether an odd number of shingles fall on it: differing bits never outnumber differing shingles."""
-    odd = np.bincount((found & U64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    bits = max(SKETCH_BITS, 1 << len(found).bit_length())
+    odd = np.bincount((found & U64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _differing(x: bytes, y: bytes) -> int:
+    """The number of bits in which two sketches differ, the longer one folded to the length of the other."""
+    a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    size = min(len(a), len(b))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(np.concatenate((a, b)).reshape(-1, size))).sum(dtype=np.int64))
+
+
 def _class(found: np.ndarray) -> int | None:
     """The number of the class of all documents with this shingle set."""
     return int((np.add.reduce(mixed(found)) ^ U64(len(found))).view(np.int64)) if len(found) else None
@@ -122,10 +131,7 @@ def _checked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, job: str) -> D
     """Of the class pairs (a, b), those whose whole sets are similar enough."""
     @F.pandas_udf("boolean")
     def possible(n: pd.Series, m: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
-        if not len(n):
-            return pd.Series([], dtype=bool)
-        bits = [np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (x, y)]
-        return np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64) * 9 <= n + m
+        return pd.Series([9 * _differing(a, b) for a, b in zip(x, y)], index=n.index, dtype="int64") <= n + m
 
     side = lambda name: nodes.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "sketch", "text_key")))
     near = (pairs.join(side("a"), "a").join(side("b"), "b")

@@ -207,3 +207,12 @@ def test_empty_tables(spark):
     assert personal_data.personal_spans(empty).count() == 0
     assert language_id.identify(empty, language_id.learn_profiles(empty)).count() == 0
     assert toxicity.score(empty, toxicity.learn(empty.select("text", F.lit(1).alias("toxic")))).count() == 0
+
+
+def test_sketches_of_any_size_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    for size, other in ((0, 3), (900, 1000), (1000, 1100), (5000, 4100), (4095, 4096), (70_000, 64_000)):
+        pool = np.unique(rng.integers(0, 2**64, size + other, dtype=np.uint64))
+        a, b = np.sort(rng.permutation(pool)[:size]), np.sort(rng.permutation(pool)[:other])
+        assert jaccard_join._differing(jaccard_join._sketch(a), jaccard_join._sketch(b)) <= len(np.setxor1d(a, b))
+        assert jaccard_join._differing(jaccard_join._sketch(a), jaccard_join._sketch(a)) == 0
