@@ -2,7 +2,8 @@
 
 Generators with high recall propose spans: mail addresses, IP addresses, card
 and phone numbers, and long tokens with digits (keys, passwords).  Spans whose
-format checks out (card checksum, number ranges) are always taken.  Gradient
+format checks out (card checksum, number ranges) or that follow a cue word
+(``password =``) are always taken.  Gradient
 boosted trees, fitted on the proposals whose checks or neighbouring words settle
 what they are, judge the rest by their format and context; for each kind the
 least score that was precise enough on proposals kept for calibration selects.
@@ -33,7 +34,7 @@ KINDS = tuple(PATTERNS)
 CHECKED = KINDS[:4]
 SMALL_NUMBER = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CUE = r"(?i)(?:password|passwd|pwd|token|secret|key)[\x20\"'=:]*$"
-# Proposals that the trees are fitted and calibrated on, at most (chosen by hash).
+# Proposals that the trees are fitted on, at most (chosen by hash); all other settled ones calibrate them.
 TRAINING_ROWS = 20_000
 PRECISION = 0.95
 FEATURES = ("length", "digits", "capitals", "signs", "variety", "assigned", "spoken", "opens", "closes")
@@ -89,20 +90,24 @@ def proposals(texts: DataFrame) -> DataFrame:
 
 
 def added(found: DataFrame) -> DataFrame:
-    """Of the proposals that no check settles, those that the trees select; none if there is too little to learn from."""
+    """Of the proposals that no format check settles, those after a cue word, and those that the trees select if there is enough to learn from."""
+    unchecked = found.where(~F.col("kind").isin(*CHECKED))
+    cued = unchecked.where("cue").select("key", "kind", "low", "high")
     settled = F.when(F.col("kind").isin(*CHECKED), F.col("valid")).when(F.col("cue"), True)
     known = found.withColumn("label", settled.cast("double")).where("label is not null")
-    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    nothing = found.where("false").select("key", "kind", "low", "high")
-    if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < 20:
-        return nothing
-    place = F.pmod(F.xxhash64("key", "low", "kind"), F.lit(1 << 30))
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known.withColumn("place", place))
-    rows = rows.where(F.col("place") < int((1 << 30) * min(1.0, TRAINING_ROWS / sum(sizes.values()))))
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(rows.where("place % 2 = 0").select("features", "label").coalesce(8))
+    sizes = {(r["kind"], r["label"]): r["count"] for r in known.groupBy("kind", "label").count().collect()}
+    if min(sum(n for (_, label), n in sizes.items() if label == known_as) for known_as in (0.0, 1.0)) < 20:
+        return cued
+    # Each kind and label has an equal part in the fitting, however common it is, and at least half its rows stay for calibration.
+    part = F.coalesce(*(F.when((F.col("kind") == kind) & (F.col("label") == label), F.lit(min(0.5, TRAINING_ROWS / len(sizes) / n)))
+                        for (kind, label), n in sorted(sizes.items())))
+    fitted = F.pmod(F.xxhash64("key", "low", "kind"), F.lit(1 << 30)) < part * (1 << 30)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    rows = vectors.transform(known.withColumn("fitted", fitted))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(rows.where("fitted").select("features", "label").coalesce(8))
     score = vector_to_array("probability")[1]
 
-    judged = trees.transform(rows.where("place % 2 = 1")).select("kind", "label", F.floor(score * 50).alias("step"))
+    judged = trees.transform(rows.where(~F.col("fitted") & ~F.col("kind").isin(*CHECKED))).select("kind", "label", F.floor(score * 50).alias("step"))
     steps = judged.groupBy("kind", "step").agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
     limits = {}
     for kind in set(KINDS) - set(CHECKED):
@@ -112,10 +117,9 @@ def added(found: DataFrame) -> DataFrame:
             if right >= PRECISION * rows_above:
                 limits[kind] = max(0.5, r["step"] / 50)
     if not limits:
-        return nothing
-    rest = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(found.where(~F.col("kind").isin(*CHECKED)))
+        return cued
     limit = F.coalesce(*(F.when(F.col("kind") == k, F.lit(v)) for k, v in sorted(limits.items())))
-    return trees.transform(rest).where(score >= limit).select("key", "kind", "low", "high")
+    return cued.unionByName(trees.transform(vectors.transform(unchecked.where("not cue"))).where(score >= limit).select(*cued.columns))
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:

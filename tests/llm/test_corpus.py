@@ -125,6 +125,29 @@ def test_redaction_replaces_spans(spark):
     assert out == {1: "é mail <email> or <phone>.", 2: "nothing", 3: None}
 
 
+def made_up_key(seed):
+    return hashlib.sha1(str(seed).encode()).hexdigest()
+
+
+def secrets_in(spark, texts):
+    found = personal_data.personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {r[0]: [texts[r[0]][s["low"]:s["high"]] for s in r[1] if s["kind"] == "secret"] for r in found.select("doc_id", "spans").collect()}
+
+
+def test_secrets_after_a_cue_word_need_no_examples(spark):
+    key = made_up_key(0)
+    assert secrets_in(spark, [f"password = {key}", "nothing"]) == {0: [key], 1: []}
+
+
+def test_secrets_are_found_among_any_number_of_numbers(spark, monkeypatch):
+    # Made-up keys; few of them beside the numbers, of which the trees see a small part.
+    monkeypatch.setattr(personal_data, "TRAINING_ROWS", 200)
+    keys = [made_up_key(k) for k in range(80)]
+    texts = [f"token = {k}" for k in keys[:60]] + [f"see {k} there" for k in keys[60:]]
+    texts += [", ".join(str(n) for n in range(start, start + 1000)) for start in range(1000, 41_000, 1000)]
+    assert secrets_in(spark, texts) == {k: keys[k:k + 1] for k in range(len(texts))}
+
+
 def test_mixture_meets_weights_and_repeats_exactly(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit(1).alias("rate"),
                                     F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 > 1, "large").alias("source"))
