@@ -34,6 +34,8 @@ KINDS = tuple(PATTERNS)
 CHECKED = KINDS[:4]
 SMALL_NUMBER = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CUE = r"(?i)(?:password|passwd|pwd|token|secret|key)[\x20\"'=:]*$"
+# Words and short numbers joined by signs, as in paths, dates and hyphenated names.
+JOINED_WORDS = r"^(?:[/_+-]*+(?:[A-Z]?[a-z]++|[0-9]{1,8}+)(?![A-Za-z0-9]))++[/_+-]*+$"
 # Proposals that the trees are fitted on, at most (chosen by hash); all other settled ones calibrate them.
 TRAINING_ROWS = 20_000
 PRECISION = 0.95
@@ -58,12 +60,19 @@ def _is_valid(kind: Column, match: Column) -> Column:
             .when(kind == "phone", size.between(9, 15)).otherwise(False))
 
 
+def _is_no_secret(match: Column) -> Column:
+    return match.rlike(JOINED_WORDS) | (match.rlike("^[0-9]++$") & _is_valid(F.lit("card"), match))
+
+
 def _share(match: Column, other: str) -> Column:
     return F.length(F.regexp_replace(match, other, "")) / F.length(match)
 
 
 def proposals(texts: DataFrame) -> DataFrame:
-    """Spans (key, kind, low, high, match, valid) and their features in ``texts`` (key, text); code points, end exclusive."""
+    """Spans (key, kind, low, high, match, valid, label) and their features in ``texts`` (key, text); code points, end exclusive.
+
+    ``label`` is 1 or 0 where a format check or a cue word settles what a span is, else NULL.
+    """
     text = F.col("text")
     found = F.array(*(F.struct(F.lit(kind).alias("kind"), F.split(text, p, -1).alias("gaps"),
                                F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias("matches"))
@@ -77,9 +86,10 @@ def proposals(texts: DataFrame) -> DataFrame:
     high = F.sum(F.col("gap") + F.char_length("match")).over(so_far)
     each = each.withColumn("high", high).withColumn("low", F.col("high") - F.char_length("match"))
     match = F.col("match")
-    cue = F.col("before").rlike(CUE)
+    valid = _is_valid(F.col("kind"), match)
+    settled = F.when(F.col("kind").isin(*CHECKED), valid).when(F.col("before").rlike(CUE), True).when(_is_no_secret(match), False)
     return each.select(
-        "key", "kind", "low", "high", "match", _is_valid(F.col("kind"), match).alias("valid"), cue.alias("cue"),
+        "key", "kind", "low", "high", "match", valid.alias("valid"), settled.cast("double").alias("label"),
         F.char_length("match").cast("double").alias("length"), _share(match, "[^0-9]").alias("digits"),
         _share(match, "[^A-Z]").alias("capitals"), _share(match, "[A-Za-z0-9]").alias("signs"),
         (F.size(F.array_distinct(F.split(match, ""))) / F.length(match)).alias("variety"),
@@ -90,11 +100,14 @@ def proposals(texts: DataFrame) -> DataFrame:
 
 
 def added(found: DataFrame) -> DataFrame:
-    """Of the proposals that no format check settles, those after a cue word, and those that the trees select if there is enough to learn from."""
+    """Of the proposals of kinds without a check, those after a cue word, and those that the trees select if there is enough to learn from.
+
+    Card numbers, paths and hyphenated words without a cue word are no secrets;
+    they show how precise each score is.
+    """
+    known = found.where("label is not null")
     unchecked = found.where(~F.col("kind").isin(*CHECKED))
-    cued = unchecked.where("cue").select("key", "kind", "low", "high")
-    settled = F.when(F.col("kind").isin(*CHECKED), F.col("valid")).when(F.col("cue"), True)
-    known = found.withColumn("label", settled.cast("double")).where("label is not null")
+    cued = unchecked.where("label = 1").select("key", "kind", "low", "high")
     sizes = {(r["kind"], r["label"]): r["count"] for r in known.groupBy("kind", "label").count().collect()}
     if min(sum(n for (_, label), n in sizes.items() if label == known_as) for known_as in (0.0, 1.0)) < 20:
         return cued
@@ -119,7 +132,7 @@ def added(found: DataFrame) -> DataFrame:
     if not limits:
         return cued
     limit = F.coalesce(*(F.when(F.col("kind") == k, F.lit(v)) for k, v in sorted(limits.items())))
-    return cued.unionByName(trees.transform(vectors.transform(unchecked.where("not cue"))).where(score >= limit).select(*cued.columns))
+    return cued.unionByName(trees.transform(vectors.transform(unchecked.where("label is null"))).where(score >= limit).select(*cued.columns))
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:

@@ -148,6 +148,15 @@ def test_secrets_are_found_among_any_number_of_numbers(spark, monkeypatch):
     assert secrets_in(spark, texts) == {k: keys[k:k + 1] for k in range(len(texts))}
 
 
+def test_only_precise_scores_select_secrets(spark):
+    # Made-up keys; as many paths and names look like them to trees that know only numbers as a contrast.
+    keys = [made_up_key(k) for k in range(80)]
+    plain = [f"{'-'.join(prose(k, 4).replace('é', 'e').lower().split())}-{k}" for k in range(200)]
+    texts = [f"token = {k}" for k in keys[:60]] + [f"see {k} there" for k in keys[60:]]
+    texts += [f"see {p} there" for p in plain] + [f"see {p.replace('-', '/')}/x9z there" for p in plain[:20]] + ["4111111111111111", "1 22 333"]
+    assert secrets_in(spark, texts) == {k: keys[k:k + 1] for k in range(len(texts))}
+
+
 def test_mixture_meets_weights_and_repeats_exactly(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit(1).alias("rate"),
                                     F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 > 1, "large").alias("source"))
