@@ -1,10 +1,10 @@
 """Remove every byte that lies in a long string which also occurs elsewhere.
 
-A depth-limited radix sort of suffixes: suffixes are grouped by a stretch of
-their bytes, groups of one leave, and the rest are split by more bytes, down to
-windows of exactly ``LENGTH`` bytes.  Equal groups are then the repeated windows.
+Ranges of windows are grouped by hashes of their bytes, groups of one leave, and
+the rest are cut into finer ranges, down to windows of exactly ``LENGTH`` bytes.
+Equal groups are then the repeated windows.
 
-The first pass doesn't need all suffixes.  Every window has an anchor, the
+The first pass doesn't need all windows.  Every window has an anchor, the
 least 16-byte hash in its middle, so equal windows have equal anchors at the
 same offset, and an anchor speaks for all windows that chose it.  Two keys of
 such a range decide about it:
