@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from loglake.llm.storage import may_be_in, stored
 from loglake.llm.words import text_bytes, word_hashes
 
-# Labelled texts that the field is learned from, at most (chosen by a hash of doc_id), and parts that learn alone.
+# Labelled texts that the field is learned from, at most (chosen by a hash of doc_id).
 LABELLED_TEXTS = 8_000
-LEARNERS = 8
-STEPS = 150
+# Texts that one field is learned from, about; the fields' weights are averaged.
+TEXTS_PER_FIELD = 1_000
+STEPS = 300
 # Bytes of text that are looked at together, unless one text alone is longer.
 BLOCK_BYTES = 1 << 20
 
@@ -134,7 +135,7 @@ def fit(features: np.ndarray, per_text: np.ndarray, labels: np.ndarray, steps: i
 
 
 def learn(labelled: DataFrame) -> np.ndarray:
-    """The weights from ``labelled`` (text, quality 0 or 1), the mean of ``LEARNERS`` fields that each saw a part of the texts.
+    """The weights from ``labelled`` (text, quality 0 or 1), the mean of fields that each saw a part of the texts.
 
     Without texts all weights are 0, and every score is one half.
     """
@@ -143,7 +144,8 @@ def learn(labelled: DataFrame) -> np.ndarray:
         features, per_text = np.concatenate([f for f, _, _ in found]), np.concatenate([n for _, _, n in found])
         return pd.DataFrame({"weights": [fit(features, per_text, parts["quality"].to_numpy()).tolist()], "texts": [len(parts)]})
 
-    part = F.pmod(F.xxhash64("text"), F.lit(LEARNERS))
+    labelled = stored(labelled.select("text", "quality"), "labelled-texts")
+    part = F.pmod(F.xxhash64("text"), F.lit(-(-labelled.count() // TEXTS_PER_FIELD) or 1))
     found = labelled.groupBy(part.alias("part")).applyInPandas(fields, "weights array<double>, texts long").toPandas()
     return np.average(np.array(found["weights"].tolist()), axis=0, weights=found["texts"]) if len(found) else np.zeros(WIDTH + 4)
 

@@ -64,7 +64,7 @@ def test_unseen_texts(spark):
     assert found.columns == ["text", "fine", "quality", "score"]
     got = found.collect()
     assert all(0 <= r["score"] <= 1 for r in got)
-    assert sum((r["score"] >= 0.3) == r["fine"] for r in got if r["fine"] is not None) >= 60
+    assert sum((r["score"] >= 0.5) == r["fine"] for r in got[:60]) >= 58
     assert got[0]["score"] == got[-1]["score"] and got[60]["score"] == got[61]["score"]
 
 
