@@ -19,13 +19,15 @@ from loglake.ml.forest import IsolationForest, IsolationForestModel
 from loglake.plans import host as host_plan
 from loglake.plans import ssh as ssh_plan
 from loglake.plans.defaults import LOG_YEAR, SEED
-from loglake.workspace import run_dir
+from loglake.workspace import checkpointed, run_dir
 
 KEY = ["source_file", "LineId"]
 PREDICTION_COLUMNS = [
     "LineId", "source_file", "datetime", "EventId", "EventTemplate", "is_anomaly", "anomaly_score", "raw_score",
     "is_failed_login", "is_invalid_user", "is_break_in_attempt",
 ]
+# Gold columns that features and predictions are made of.
+MODEL_INPUT = ["LineId", "source_file", "datetime", "Component", "EventId", "EventTemplate", "event_time"]
 SSH_MODEL = "ssh_isolation_forest"
 HOST_MODEL = "host_isolation_forest"
 
@@ -49,18 +51,20 @@ class SshAnomalyRun:
         return cls(spark, out or path, feat.SshFeatureModel.load(spark, f"{path}/features"),
                    IsolationForestModel.load(spark, f"{path}/forest"))
 
+    def scored(self, gold: DataFrame, year: int = LOG_YEAR) -> DataFrame:
+        """``gold`` rows with features, scores and flag by this model's dictionaries, trees and offset."""
+        return self.forest.flag(self.forest.score_raw(self.features.transform(gold, year)))
+
     def score(self, gold: DataFrame, out_path: str, year: int = LOG_YEAR) -> DataFrame:
-        """Predictions for ``gold`` rows with this model's dictionaries and offset; written to ``out_path``."""
-        matrix = self.features.transform(gold, year)
-        scored = self.forest.flag(self.forest.score_raw(matrix))
-        scored.select(*PREDICTION_COLUMNS, "is_auth_failure", "hour", "prediction").write.mode("overwrite").parquet(out_path)
+        """Predictions for ``gold`` rows, written to ``out_path``."""
+        self.scored(gold, year).select(*PREDICTION_COLUMNS, "is_auth_failure", "hour", "prediction").write.mode("overwrite").parquet(out_path)
         return self.spark.read.parquet(out_path)
 
 
 def fit_ssh_model(spark: SparkSession, gold: DataFrame, out: str, contamination: float = 0.1,
                   seed: int = SEED, year: int = LOG_YEAR) -> SshAnomalyRun:
     """Fit dictionaries and forest on ``gold``; write the matrix, raw scores and predictions under ``out``."""
-    gold.write.mode("overwrite").parquet(f"{out}/gold")
+    gold.select(*MODEL_INPUT).write.mode("overwrite").parquet(f"{out}/gold")
     gold = spark.read.parquet(f"{out}/gold")
     fmodel = feat.SshFeatureModel.fit(gold)
     fmodel.codes.write.mode("overwrite").parquet(f"{out}/model/features/codes")
@@ -167,6 +171,11 @@ def run_ssh_job(spark: SparkSession, root: str, out: str | None = None, contamin
     return run
 
 
+def fitted_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions for the landed lines by a model fitted on them, without rankings, report and registry entry."""
+    return fit_ssh_model(spark, ssh_plan.gold_rows(spark, root), run_dir(spark, "ssh-anomaly")).predictions
+
+
 # --------------------------------------------------------------------------- registered queries
 
 def ssh_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
@@ -176,39 +185,39 @@ def ssh_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def isolation_forest_scores(spark: SparkSession, root: str) -> DataFrame:
     """Raw score, offset score, flag and prediction of each gold line."""
-    return run_ssh_job(spark, root).predictions.select(
+    return fitted_predictions(spark, root).select(
         "source_file", "LineId", "raw_score", "anomaly_score", "is_anomaly", "prediction"
     )
 
 
 def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Totals, anomaly rate and mean anomaly score of the SSH anomaly job."""
-    return anomaly_summary_of(run_ssh_job(spark, root).predictions)
+    return anomaly_summary_of(fitted_predictions(spark, root))
 
 
 def anomalies_by_event(spark: SparkSession, root: str) -> DataFrame:
     """The five event ids with most flagged lines and their share of all flagged lines."""
-    return anomalies_by_event_of(run_ssh_job(spark, root).predictions)
+    return anomalies_by_event_of(fitted_predictions(spark, root))
 
 
 def anomalies_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Flagged lines per hour of day, with the three peak hours ranked by count."""
-    return anomalies_by_hour_of(run_ssh_job(spark, root).predictions)
+    return anomalies_by_hour_of(fitted_predictions(spark, root))
 
 
 def top_anomalies(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` flagged lines with the lowest anomaly score."""
-    return top_anomalies_of(run_ssh_job(spark, root).predictions, k)
+    return top_anomalies_of(fitted_predictions(spark, root), k)
 
 
 def ranked_predictions(spark: SparkSession, root: str) -> DataFrame:
     """All predictions, most anomalous first (unscored lines last)."""
-    return ranked_of(run_ssh_job(spark, root).predictions)
+    return ranked_of(fitted_predictions(spark, root))
 
 
 def detected_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Flagged lines only, most anomalous first."""
-    return ranked_of(run_ssh_job(spark, root).predictions.filter(F.col("is_anomaly") == 1))
+    return ranked_of(fitted_predictions(spark, root).filter(F.col("is_anomaly") == 1))
 
 
 def materialized_gold(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -264,25 +273,47 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("features", F.lit(",".join(again.forest.features)))
 
 
+def train_ssh_model(spark: SparkSession, gold: DataFrame, out: str, runs_path: str, contamination: float = 0.1) -> int:
+    """Fit a model on ``gold``, store it under ``out`` and record the run; returns its id."""
+    run = fit_ssh_model(spark, gold, out, contamination)
+    rate = run.predictions.agg(F.avg("is_anomaly")).first()[0]
+    params = {"n_estimators": run.forest.n_trees, "contamination": contamination, "random_state": run.forest.seed}
+    return registry.record_run(spark, runs_path, SSH_MODEL, params, {"anomaly_rate": rate}, f"{out}/model", feat.SSH_FEATURES)
+
+
 def model_monitoring(spark: SparkSession, root: str, cutoff: str = "2024-12-10 00:00") -> DataFrame:
     """Train on lines landed before ``cutoff``, load the latest model from the registry, score the rest."""
+    days = stored_model_monitoring(spark, root, cutoff)
+    total = days.agg(F.coalesce(F.sum("rows_scored"), F.lit(0)).alias("rows_scored"), F.coalesce(F.sum("anomalies"), F.lit(0)).alias("anomalies"))
+    return total.withColumn("anomaly_rate", F.try_divide(F.col("anomalies").cast("double"), F.col("rows_scored")))
+
+
+def monitor_stored_model(spark: SparkSession, gold: DataFrame, runs_path: str, path: str) -> DataFrame:
+    """Score new gold rows (with ``landed_at``) by the latest stored model and record each landing day's anomaly rate.
+
+    Nothing is trained: without a finished run this raises.  The table at
+    ``path`` has one row for each run and day; a day that is scored again
+    replaces its row and no other.  Returns the rows of this call.
+    """
+    run = registry.latest_run(spark, runs_path, SSH_MODEL)
+    model = SshAnomalyRun.load(spark, run["model_path"])
+    days = model.scored(gold).groupBy(tm.utc_date(F.col("landed_at")).alias("landed_day")).agg(
+        F.count(F.lit(1)).alias("rows_new"), F.count("anomaly_score").alias("rows_scored"),
+        F.count_if(F.col("anomaly_score") < 0).alias("anomalies"))
+    days = checkpointed(days.withColumns({
+        "anomaly_rate": F.try_divide(F.col("anomalies").cast("double"), F.col("rows_scored")), "run_id": F.lit(run["run_id"])}))
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "landed_day").parquet(path)
+    return days
+
+
+def stored_model_monitoring(spark: SparkSession, root: str, cutoff: str = "2024-12-10 00:00") -> DataFrame:
+    """Anomaly rate for each day on which lines landed since ``cutoff``, by a model trained and stored on those before."""
     out = run_dir(spark, "ssh-monitor")
-    gold = ssh_plan.gold_rows(spark, root)
-    cut = tm.utc_literal(cutoff)
-    fit_ssh_model(spark, gold.filter(F.col("landed_at") < cut), out)
-    registry.record_run(spark, f"{out}/runs", SSH_MODEL, {"contamination": 0.1, "n_estimators": 100,
-                                                           "random_state": SEED}, {}, f"{out}/model", feat.SSH_FEATURES)
-    latest = registry.latest_model_path(spark, f"{out}/runs", SSH_MODEL)
-    model = SshAnomalyRun.load(spark, latest, out)
-    scored = model.score(gold.filter(F.col("landed_at") >= cut), f"{out}/new_scores")
-    result = scored.agg(
-        F.count("anomaly_score").alias("rows_scored"),
-        F.count_if(F.col("anomaly_score") < 0).alias("anomalies"),
-    ).withColumn("anomaly_rate", F.try_divide(F.col("anomalies").cast("double"), F.col("rows_scored")))
-    result.withColumn("monitored_at", F.current_timestamp()).withColumn("model_path", F.lit(latest)).write.mode(
-        "append"
-    ).parquet(f"{out}/monitoring")
-    return spark.read.parquet(f"{out}/monitoring").select("rows_scored", "anomalies", "anomaly_rate")
+    ssh_plan.gold_rows(spark, root).select(*MODEL_INPUT, "landed_at").write.parquet(f"{out}/lines")
+    gold, cut = spark.read.parquet(f"{out}/lines"), tm.utc_literal(cutoff)
+    train_ssh_model(spark, gold.filter(F.col("landed_at") < cut), out, f"{out}/runs")
+    days = monitor_stored_model(spark, gold.filter(F.col("landed_at") >= cut), f"{out}/runs", f"{out}/monitoring")
+    return days.select("landed_day", "rows_new", "rows_scored", "anomalies", "anomaly_rate")
 
 
 # --------------------------------------------------------------------------- host messages

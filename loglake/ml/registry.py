@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,11 +70,25 @@ def latest_finished_of(runs: DataFrame) -> DataFrame:
     return latest.select("model_name", "r.*")
 
 
-def latest_model_path(spark: SparkSession, runs_path: str, model_name: str) -> str:
-    row = latest_finished_of(read_runs(spark, runs_path).filter(F.col("model_name") == model_name)).first()
+class NoStoredModel(LookupError):
+    """No finished run of the model is on record."""
+
+
+def latest_run(spark: SparkSession, runs_path: str, model_name: str) -> Row:
+    """The finished run of a model that started last; raises :class:`NoStoredModel` when there is none."""
+    try:
+        row = latest_finished_of(read_runs(spark, runs_path).filter(F.col("model_name") == model_name)).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        row = None
     if row is None:
-        raise LookupError(f"no finished run of {model_name}")
-    return row["model_path"]
+        raise NoStoredModel(f"no finished run of {model_name} in {runs_path}")
+    return row
+
+
+def latest_model_path(spark: SparkSession, runs_path: str, model_name: str) -> str:
+    return latest_run(spark, runs_path, model_name)["model_path"]
 
 
 def latest_training_runs_of(runs: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ from loglake.sources.tables import LINE_SCHEMA
 
 WINDOW = "10 minutes"
 KEY = ["source_file", "line_no"]
-KEY_SCHEMA = "source_file string, line_no bigint, batch_id int"
+KEY_SCHEMA = "source_file string, line_no bigint, landed_at timestamp, batch_id int, bucket int"
+# Parts that stored keys are split into, by a hash of the file name.
+BUCKETS = 64
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,21 +50,31 @@ def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int)
     return stored.filter(F.col("batch_id") < batch_id)
 
 
-def new_lines(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+def new_lines(batch: DataFrame, batch_id: int, out_dir: str, earliest: bool = False) -> DataFrame:
     """The batch's lines that no earlier batch had, each once, stored under ``lines``.
 
-    Only stored keys of files that the batch holds are compared.
+    With ``earliest``, a line also comes again when it landed before all copies
+    that earlier batches had.  Keys are stored apart, by a hash of the file
+    name, and a batch reads only the parts that its own files fall in.
     """
     spark = batch.sparkSession
-    known = earlier_batches(spark, f"{out_dir}/lines", KEY_SCHEMA, batch_id)
-    known = known.join(batch.select("source_file").distinct(), "source_file", "left_semi").select(*KEY)
-    fresh = first_landed(batch).join(known, KEY, "left_anti")
+    bucket = F.pmod(F.xxhash64("source_file"), F.lit(BUCKETS)).cast("int")
+    parts = [r[0] for r in batch.select(bucket).distinct().collect()]
+    known = earlier_batches(spark, f"{out_dir}/keys", KEY_SCHEMA, batch_id).filter(F.col("bucket").isin(parts)).alias("known")
+    fresh = first_landed(batch).alias("fresh")
+    same = [F.col(f"fresh.{k}") == F.col(f"known.{k}") for k in KEY]
+    if earliest:
+        same.append(F.col("known.landed_at") <= F.col("fresh.landed_at"))
     path = f"{out_dir}/lines/batch_id={batch_id}"
-    write_table(fresh, path)
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
+    write_table(fresh.join(known, same, "left_anti"), path)
+    stored = spark.read.schema(LINE_SCHEMA).parquet(path)
+    keys = stored.select(*KEY, "landed_at", bucket.alias("bucket")).hint("rebalance", "bucket")
+    write_table(keys, f"{out_dir}/keys/batch_id={batch_id}", partition_by=["bucket"])
+    return stored
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
+    """Process what has landed since the checkpoint, then stop."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -94,7 +106,7 @@ def ingest_ssh(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint:
         )
         write_table(summary, f"{out_dir}/summary/batch_id={batch_id}", "json")
 
-    _run(landed_lines(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each_batch), checkpoint)
+    run_available(landed_lines(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each_batch), checkpoint)
 
 
 def read_layer(spark: SparkSession, out_dir: str, layer: str) -> DataFrame:
@@ -180,7 +192,7 @@ def track_failed_windows(spark: SparkSession, landing_dir: str, out_dir: str, ch
         hot = current.filter(F.col("failures") >= threshold).select(*WINDOW_KEY).join(raised, WINDOW_KEY, "left_anti")
         write_table(hot.withColumn("raised_at", F.lit(datetime.now(timezone.utc))), f"{out_dir}/alerts_raised/batch_id={batch_id}")
 
-    _run(landed_lines(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each_batch), checkpoint)
+    run_available(landed_lines(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each_batch), checkpoint)
 
 
 def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
