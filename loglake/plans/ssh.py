@@ -8,6 +8,7 @@ only.  Reports are small aggregates with partial (map-side) aggregation.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +17,8 @@ from loglake.functions import times as tm
 from loglake.operators import sshd
 from loglake.plans.defaults import LOG_YEAR, RUN_TS
 from loglake.sources import sinks
-from loglake.sources.lines import first_landed, read_text_files
-from loglake.sources.tables import LINE_SCHEMA, read_lines
+from loglake.sources.lines import LINE_KEY, first_and_last, first_landed, lines_of_texts, read_text_files
+from loglake.sources.tables import LINE_SCHEMA, read_lines, read_table
 from loglake.workspace import run_dir
 
 TABLE = "ssh_log_lines"
@@ -161,11 +162,11 @@ def template_catalog(spark: SparkSession, root: str) -> DataFrame:
 def load_bronze(spark: SparkSession, lines: DataFrame, path: str, run_ts=RUN_TS, mode: str = "overwrite") -> DataFrame:
     """Land distinct raw lines as bronze Parquet, verify the stored count, return the table.
 
-    ``append`` adds only lines that the table doesn't hold yet, so a load can be repeated.
+    ``append`` adds only lines that the table doesn't hold yet, so a load can be
+    repeated; a table that doesn't exist yet holds none.
     """
     bronze, before = distinct_bronze(lines, run_ts), 0
-    if mode == "append":
-        stored = spark.read.schema(BRONZE_SCHEMA).parquet(path)
+    if mode == "append" and (stored := stored_bronze(spark, path)) is not None:
         before = stored.count()
         bronze = bronze.join(stored.select("source_file", "LineId"), ["source_file", "LineId"], "left_anti").select(*BRONZE_SCHEMA.names)
     written = sinks.write_table(bronze, path, "parquet", mode, compression="snappy")
@@ -173,6 +174,15 @@ def load_bronze(spark: SparkSession, lines: DataFrame, path: str, run_ts=RUN_TS,
     return spark.read.schema(BRONZE_SCHEMA).parquet(path)
 
 
+def stored_bronze(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(BRONZE_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def load_bronze_from_text(spark: SparkSession, text_path: str, path: str, run_ts=RUN_TS,
                           mode: str = "overwrite") -> DataFrame:
     """Land raw auth-log text files (plain or gzip) as bronze, numbering lines per file."""
@@ -354,3 +364,45 @@ def union_increments(spark: SparkSession, root: str, cutoff: str = "2024-12-01 0
     base = lines.filter(F.col("landed_at") < cut)
     later = lines.filter(F.col("landed_at") >= cut)
     return union_batches(base, later).select(*LINE_SCHEMA.fieldNames())
+
+
+def file_lineage_of(lines: DataFrame) -> DataFrame:
+    """Per delivered file: lines landed, dropped as repeats, rejected (by check) and arrived in gold.
+
+    A line's four verdicts are bits beside its landing time in one number, so
+    the least number is the copy that landed first, and both sums are hash
+    aggregates that start before their shuffle.
+    """
+    checks = {"completeness": "quality_completeness", "time_format": "quality_time_format", "pid": "quality_pid_valid",
+              "month": "quality_month_valid"}
+    checked = sshd.quality_checks(sshd.parse_sshd(lines))
+    failed = sum((F.when(F.col(c) == "FAIL", 1 << k).otherwise(0) for k, c in enumerate(checks.values())), F.lit(0))
+    copies = checked.groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.unix_micros("landed_at") * 16 + failed).alias("first"))
+    copies = copies.withColumn("failed", F.pmod("first", F.lit(16)).cast("int"))
+    rejected = F.count_if(F.col("failed") > 0)
+    return copies.groupBy("source_file").agg(
+        F.sum("copies").alias("rows_landed"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeats_dropped"),
+        F.count(F.lit(1)).alias("bronze_rows"),
+        rejected.alias("rejected_rows"),
+        *(F.count_if(F.getbit("failed", F.lit(k)) == 1).alias(f"failed_{name}") for k, name in enumerate(checks)),
+        F.count_if(F.col("failed") == 0).alias("gold_rows"),
+    )
+
+
+def ssh_file_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the lines of every delivered SSH file, layer by layer."""
+    return file_lineage_of(read_lines(spark, root, TABLE))
+
+
+def gold_first_last_lines(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first and last ``n`` gold lines in file order, for a quick look at a load."""
+    return first_and_last(gold_rows(spark, root).select(*sshd.GOLD_COLUMNS), n)
+
+
+def text_deliveries_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Whole text files, as delivered, loaded into bronze by line; a file that has grown adds its new lines only."""
+    files = read_table(spark, root, "auth_text_files")
+    bronze = load_bronze(spark, lines_of_texts(files), run_dir(spark, "ssh-texts") + "/bronze")
+    return bronze.select("source_file", "LineId", "raw_log", "ingestion_timestamp")

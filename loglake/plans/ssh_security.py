@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglake.functions import times as tm
+from loglake.functions.ordering import passed_before
 from loglake.plans.ssh import security_rows
 from loglake.workspace import checkpointed
 
 INVALID_USER_LINE_EVENTS = ["E10", "E12", "E13"]
+# Method and user of a successful login.
+ACCEPTED_LOGIN = r"^Accepted (password|publickey) for ([^ ]*)"
 
 
 def suspicious_sources_of(rows: DataFrame, k: int = 20) -> DataFrame:
@@ -42,11 +45,10 @@ def suspicious_sources(spark: SparkSession, root: str, k: int = 20) -> DataFrame
 
 
 def accepted_login_audit_of(rows: DataFrame) -> DataFrame:
-    pattern = r"^Accepted (password|publickey) for ([^ ]*)"
-    accepted = rows.filter(F.col("Content").rlike(r"^Accepted (password|publickey) for ")).withColumns(
+    accepted = rows.filter(F.col("Content").rlike(ACCEPTED_LOGIN)).withColumns(
         {
-            "method": F.regexp_extract("Content", pattern, 1),
-            "user": F.regexp_extract("Content", pattern, 2),
+            "method": F.regexp_extract("Content", ACCEPTED_LOGIN, 1),
+            "user": F.regexp_extract("Content", ACCEPTED_LOGIN, 2),
             "day": tm.utc_date(F.col("event_time")),
         }
     )
@@ -145,7 +147,34 @@ def brute_force_campaigns(spark: SparkSession, root: str, gap_minutes: int = 30,
     """
     failed = security_rows(spark, root).filter(F.col("is_failed"))
     sessions = sessions_of(failed, gap_seconds=gap_minutes * 60)
+    last = F.col("session_end") - F.make_dt_interval(mins=F.lit(gap_minutes))
     return sessions.filter(F.col("failures") >= min_failures).select(
-        "source_ip", F.col("session_start").alias("campaign_start"), F.col("session_end").alias("campaign_end"),
-        "failures", "hosts",
+        "source_ip", F.col("session_start").alias("campaign_start"), last.alias("campaign_end"), "failures", "hosts",
     )
+
+
+def breakins_of(rows: DataFrame, min_failures: int = 5) -> DataFrame:
+    """Accepted logins that ended a run of at least ``min_failures`` failed ones from the same address.
+
+    A run is cut by the address's successful logins alone, however long it
+    takes.  Failed logins are counted for each run and host first, so a busy
+    address sends few rows on.
+    """
+    accepted = F.col("Content").rlike(ACCEPTED_LOGIN)
+    logins = rows.filter(F.col("is_failed") | accepted).select(
+        "source_file", F.col("line_no").alias("LineId"), "event_time", "source_ip", "Component", "is_failed",
+        F.when(accepted, F.regexp_extract("Content", ACCEPTED_LOGIN, 2)).alias("user"),
+        F.when(accepted, F.regexp_extract("Content", ACCEPTED_LOGIN, 1)).alias("method"))
+    logins = passed_before(logins, "source_ip", ["event_time", "source_file", "LineId"], F.col("method").isNotNull(), "run")
+    hosts = logins.filter("is_failed").groupBy("source_ip", "run", "Component").agg(
+        F.count(F.lit(1)).alias("failures"), F.min("event_time").alias("first_failure"))
+    runs = hosts.groupBy("source_ip", "run").agg(
+        F.sum("failures").alias("failures"), F.count("Component").alias("hosts"), F.min("first_failure").alias("first_failure"))
+    successes = logins.filter(F.col("method").isNotNull())
+    return successes.join(runs.filter(F.col("failures") >= min_failures), ["source_ip", "run"]).select(
+        "source_file", "LineId", "event_time", "source_ip", "Component", "user", "method", "failures", "hosts", "first_failure")
+
+
+def breakin_candidates(spark: SparkSession, root: str, min_failures: int = 5) -> DataFrame:
+    """Successful logins right after a run of failed ones from the same address: attacks that may have worked."""
+    return breakins_of(security_rows(spark, root), min_failures)

@@ -65,7 +65,25 @@ BRUTE_FORCE_CAMPAIGNS = SECURITY_CTE + """
   SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
             OVER (PARTITION BY source_ip ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM ordered)
-SELECT source_ip, min(event_time) AS campaign_start, max(event_time) + INTERVAL 30 MINUTE AS campaign_end,
+SELECT source_ip, min(event_time) AS campaign_start, max(event_time) AS campaign_end,
        count(*) AS failures, count(DISTINCT Component) AS hosts
 FROM numbered GROUP BY source_ip, sid HAVING count(*) >= 10
 """
+
+BREAKIN_CANDIDATES = SECURITY_CTE + """
+, logins AS (
+  SELECT *, regexp_matches(Content, '^Accepted (password|publickey) for ') AS accepted FROM sec
+  WHERE is_failed OR regexp_matches(Content, '^Accepted (password|publickey) for ')
+), numbered AS (
+  SELECT *, coalesce(sum(accepted::INTEGER) OVER (PARTITION BY source_ip ORDER BY event_time, source_file, line_no
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM logins
+), runs AS (
+  SELECT source_ip, run, count(*) AS failures, count(DISTINCT Component) AS hosts, min(event_time) AS first_failure
+  FROM numbered WHERE is_failed GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT source_file, line_no AS LineId, event_time, source_ip, Component,
+       regexp_extract(Content, '^Accepted (password|publickey) for ([^ ]*)', 2) AS "user",
+       regexp_extract(Content, '^Accepted (password|publickey) for ([^ ]*)', 1) AS method, failures, hosts, first_failure
+FROM numbered JOIN runs USING (source_ip, run) WHERE accepted
+"""

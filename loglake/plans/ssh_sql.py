@@ -157,3 +157,38 @@ UNION_INCREMENTS = "SELECT source_file, line_no, value, landed_at FROM ssh_log_l
 SSH_LAYERED_RUN = SSH_GOLD_LOAD
 
 SINGLE_CSV_EXPORT = SSH_GOLD_LOAD + " ORDER BY source_file, LineId"
+
+SSH_FILE_LINEAGE = SSH_SILVER_CTE + """
+, landed AS (SELECT source_file, count(*) AS n FROM ssh_log_lines GROUP BY ALL)
+SELECT source_file, n AS rows_landed, n - count(*) AS repeats_dropped, count(*) AS bronze_rows,
+       count(*) FILTER (WHERE overall_quality = 'FAIL') AS rejected_rows,
+       count(*) FILTER (WHERE quality_completeness = 'FAIL') AS failed_completeness,
+       count(*) FILTER (WHERE quality_time_format = 'FAIL') AS failed_time_format,
+       count(*) FILTER (WHERE quality_pid_valid = 'FAIL') AS failed_pid,
+       count(*) FILTER (WHERE quality_month_valid = 'FAIL') AS failed_month,
+       count(*) FILTER (WHERE overall_quality = 'PASS') AS gold_rows
+FROM checked JOIN landed USING (source_file) GROUP BY source_file, n
+"""
+
+GOLD_FIRST_LAST_LINES = SSH_SILVER_CTE + """
+, placed AS (
+  SELECT *, row_number() OVER (ORDER BY source_file, line_no) AS up, count(*) OVER () AS n FROM gold
+), parts AS (
+  SELECT 'first' AS part, up AS position, * FROM placed WHERE up <= 5
+  UNION ALL SELECT 'last', up - greatest(n - 5, 0), * FROM placed WHERE up > n - 5
+)
+SELECT part, position::INTEGER AS position, line_no AS LineId, source_file, datetime, Component, Pid, EventId, EventTemplate, Content
+FROM parts
+"""
+
+TEXT_DELIVERIES_TO_BRONZE = r"""
+WITH texts AS (
+  SELECT source_file, landed_at,
+         regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS parts
+  FROM auth_text_files WHERE content <> ''
+), lines AS (
+  SELECT source_file, landed_at, unnest(parts) AS raw_log, unnest(range(1, len(parts) + 1)) AS LineId FROM texts
+)
+SELECT source_file, LineId, raw_log, TIMESTAMPTZ '2024-12-20 00:00:00+00' AS ingestion_timestamp
+FROM lines QUALIFY row_number() OVER (PARTITION BY source_file, LineId ORDER BY landed_at) = 1
+"""

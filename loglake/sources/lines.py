@@ -11,6 +11,7 @@ derived columns they keep, not the raw text.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +37,15 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_no`` is the 1-based position of the line in its file, dense even
     when a file is read in several splits; ``landed_at`` is the file's
-    modification time.
+    modification time.  A file is named by its path, or, in a folder called
+    ``source_file=NAME``, by that name.
     """
-    raw = spark.read.text(path).select(
+    raw, name = spark.read.text(path), F.col("_metadata.file_path")
+    if "source_file" in raw.columns:
+        raw, name = spark.read.schema("value string, source_file string").text(path), F.col("source_file")
+    raw = raw.select(
         "value",
-        F.col("_metadata.file_path").alias("source_file"),
+        name.alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.monotonically_increasing_id().alias("_id"),
@@ -81,3 +86,44 @@ def in_line_order(df: DataFrame, n: int | None = None, from_end: bool = False,
         return ordered
     picked = ordered.limit(n)
     return picked.orderBy(*key) if from_end else picked
+
+
+def lines_of_texts(files: DataFrame) -> DataFrame:
+    """The lines of whole text files (``source_file, content, landed_at``) as landed lines.
+
+    LF, CR LF and CR end a line and nothing else does; the last line needs no
+    end, and an empty file has no lines.
+    """
+    ends = r"\r\n|\r|\n"
+    lines = F.split(F.regexp_replace("content", rf"({ends})\z", ""), ends)
+    rows = files.filter(F.col("content") != "").select("source_file", "landed_at", F.posexplode(lines).alias("at", "value"))
+    return rows.select("source_file", (F.col("at") + 1).cast("long").alias("line_no"), "value", "landed_at")
+
+
+def first_and_last(df: DataFrame, n: int, key=("source_file", "LineId")) -> DataFrame:
+    """The first and the last ``n`` rows by ``key``: ``part`` ("first" or "last"), ``position`` (from 1) and the columns.
+
+    One pass: every task keeps ``n`` rows for each end, and only these are
+    ordered together.  Text orders by its UTF-8 bytes.
+    """
+    order, columns = [(k, "ascending") for k in key], df.columns
+
+    def ends(batches):
+        first = last = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            first = (pa.concat_tables([first, rows]) if first else rows).sort_by(order).slice(0, n)
+            last = (pa.concat_tables([last, rows]) if last else rows).sort_by(order)
+            last = last.slice(max(0, len(last) - n))
+        for part, rows in (("first", first), ("last", last)):
+            if rows:
+                yield from rows.combine_chunks().add_column(0, "part", pa.array([part] * len(rows), pa.string())).to_batches()
+
+    kept = df.mapInArrow(ends, "part string, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema))
+    up = F.row_number().over(Window.partitionBy("part").orderBy(*key))
+    down = F.row_number().over(Window.partitionBy("part").orderBy(*(F.desc(k) for k in key)))
+    ranked = kept.withColumn("up", up).withColumn("down", down)
+    ranked = ranked.filter(F.when(F.col("part") == "first", F.col("up")).otherwise(F.col("down")) <= n)
+    size = F.count(F.lit(1)).over(Window.partitionBy("part"))
+    position = F.when(F.col("part") == "first", F.col("up")).otherwise(size - F.col("down") + 1)
+    return ranked.select("part", position.cast("int").alias("position"), *columns)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options under which text round-trips exactly: quotes doubled, no
-# trimming, an empty string written as "" and NULL as the marker \N (so a
-# text that is exactly \N reads back as NULL).
+# trimming, an empty string written as "" and NULL as the marker \N.  A text
+# of backslashes before an N gets one more of them when it is written.
 CSV_NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
@@ -86,12 +86,24 @@ def verify_count(spark: SparkSession, path: str, fmt: str, written: int,
     return stored
 
 
+def _marker_texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to texts that could be taken for the NULL marker."""
+    return df.select(*(F.when(F.col(f"`{f.name}`").rlike(r"^\\+N\z"), change(F.col(f"`{f.name}`"))).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema.fields))
+
+
+def csv_texts(df: DataFrame) -> DataFrame:
+    """``df`` as it is written to CSV: no text equals the NULL marker."""
+    return _marker_texts(df, lambda text: F.concat(F.lit("\\"), text))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> int:
-    return write_table(df, path, "csv", mode, compression=compression, options=CSV_OPTIONS)
+    return write_table(csv_texts(df), path, "csv", mode, compression=compression, options=CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_back(spark, path, "csv", schema, {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"})
+    found = read_back(spark, path, "csv", schema, {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"})
+    return _marker_texts(found, lambda text: F.substring(text, 2, 1 << 30))
 
 
 def export_single_csv(spark: SparkSession, df: DataFrame, path: str, order_by) -> int:
@@ -101,7 +113,7 @@ def export_single_csv(spark: SparkSession, df: DataFrame, path: str, order_by) -
     Meant for results a person or another tool reads as one file.
     """
     staging = path.rstrip("/") + ".parts"
-    observed, obs = counted(df.repartition(1).sortWithinPartitions(*order_by), f"export:{path}")
+    observed, obs = counted(csv_texts(df).repartition(1).sortWithinPartitions(*order_by), f"export:{path}")
     observed.write.mode("overwrite").options(timestampFormat=TEXT_TIMESTAMP_FORMAT, **CSV_OPTIONS).csv(staging)
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "ssh_log_lines", "app_log_lines", "host_log_lines", "tagged_log_lines", "run_log_lines",
-    "web_events", "metric_samples", "model_runs",
+    "web_events", "metric_samples", "model_runs", "auth_text_files",
 ]
 
 

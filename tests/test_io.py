@@ -11,7 +11,8 @@ from loglake.plans import web
 from loglake.sources import sinks
 from loglake.sources.tables import WEB_EVENT_SCHEMA
 
-ROWS = [("", 1), (None, 2), (" x ", 3), ('a,"b"', 4), ("ü 中", 5), ('""', 6), ("line\nbreak", 7), ("tab\tend\t", 8)]
+ROWS = [("", 1), (None, 2), (" x ", 3), ('a,"b"', 4), ("ü 中", 5), ('""', 6), ("line\nbreak", 7), ("tab\tend\t", 8),
+        ("\\N", 9), ("\\\\N", 10), ("N", 11), ("\\", 12)]
 
 
 def test_csv_round_trip(spark, tmp_path):

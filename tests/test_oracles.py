@@ -30,6 +30,10 @@ CASES = [
     (ssh.increment_summary, ssh_sql.INCREMENT_SUMMARY),
     (ssh.ingestion_lag, ssh_sql.INGESTION_LAG),
     (ssh.union_increments, ssh_sql.UNION_INCREMENTS),
+    (ssh.ssh_file_lineage, ssh_sql.SSH_FILE_LINEAGE),
+    (ssh.gold_first_last_lines, ssh_sql.GOLD_FIRST_LAST_LINES),
+    (ssh.text_deliveries_to_bronze, ssh_sql.TEXT_DELIVERIES_TO_BRONZE),
+    (ssh_security.breakin_candidates, ssh_security_sql.BREAKIN_CANDIDATES),
     (ssh_security.suspicious_sources, ssh_security_sql.SUSPICIOUS_SOURCES),
     (ssh_security.accepted_login_audit, ssh_security_sql.ACCEPTED_LOGIN_AUDIT),
     (ssh_security.source_activity_sessions, ssh_security_sql.SOURCE_ACTIVITY_SESSIONS),
