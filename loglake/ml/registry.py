@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglake.sources.tables import stored_rows
+
 RUN_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -76,12 +77,7 @@ class NoStoredModel(LookupError):
 
 def latest_run(spark: SparkSession, runs_path: str, model_name: str) -> Row:
     """The finished run of a model that started last; raises :class:`NoStoredModel` when there is none."""
-    try:
-        row = latest_finished_of(read_runs(spark, runs_path).filter(F.col("model_name") == model_name)).first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        row = None
+    row = latest_finished_of(stored_rows(spark, runs_path, RUN_SCHEMA).filter(F.col("model_name") == model_name)).first()
     if row is None:
         raise NoStoredModel(f"no finished run of {model_name} in {runs_path}")
     return row

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,15 @@ def validate_schema(spark: SparkSession, df: DataFrame, expected: T.StructType =
     return spark.createDataFrame(diffs, "column_name string, kind string, expected_type string, actual_type string")
 
 
+def category(event_type: str) -> Column:
+    """The category of an event type."""
+    found = None
+    for types, name in EVENT_CATEGORIES:
+        cond = F.col(event_type).isin(types)
+        found = F.when(cond, F.lit(name)) if found is None else found.when(cond, F.lit(name))
+    return found.otherwise(F.lit(OTHER_CATEGORY))
+
+
 def cleanse(df: DataFrame) -> DataFrame:
     """Trim and lower-case event and device types (NULL -> 'unknown'); NULL numbers -> 0.0."""
     def text(c):
@@ -72,14 +81,10 @@ def keep_valid(df: DataFrame) -> DataFrame:
 
 def enrich(df: DataFrame, run_date) -> DataFrame:
     """``processing_date, event_category, hour_of_day, is_mobile``."""
-    cat = None
-    for types, name in EVENT_CATEGORIES:
-        cond = F.col("event_type").isin(types)
-        cat = F.when(cond, F.lit(name)) if cat is None else cat.when(cond, F.lit(name))
     return df.withColumns(
         {
             "processing_date": F.date_format(F.lit(run_date).cast("date"), "yyyy-MM-dd"),
-            "event_category": cat.otherwise(F.lit(OTHER_CATEGORY)),
+            "event_category": category("event_type"),
             "hour_of_day": tm.utc_hour(F.col("event_time")),
             "is_mobile": (F.coalesce(F.col("device_type") == "mobile", F.lit(False))).cast("int"),
         }

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from loglake.functions import stats
 from loglake.functions import times as tm
-from loglake.operators import app
+from loglake.operators import app, events
 from loglake.plans.defaults import RUN_TS
 from loglake.sources import sinks
 from loglake.sources.lines import first_landed
@@ -190,3 +190,55 @@ def approx_response_percentiles(spark: SparkSession, root: str, accuracy: int =
     )
     return agg.select("endpoint_path", "requests", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                       F.col("q")[2].alias("p99"))
+
+
+# --------------------------------------------------------------------------- silver events and rejected lines
+
+SILVER_SCHEMA = T.StructType(
+    [*TYPED_SCHEMA.fields, T.StructField("event_category", T.StringType()), T.StructField("hour_of_day", T.IntegerType()),
+     T.StructField("is_mobile", T.IntegerType()), T.StructField("partition_date", T.DateType())]
+)
+STORED_EVENT_SCHEMA = T.StructType(
+    [*SILVER_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in ("reason", "value", "kind"))]
+)
+
+
+def silver_frame(parsed: DataFrame) -> DataFrame:
+    """Cleansed and categorized events; ``reason`` says why a line can't be one, and is NULL for the others."""
+    def text(c):
+        return F.coalesce(F.lower(F.trim(c)), F.lit(events.UNKNOWN))
+
+    no_user = F.col("user_id").isNull() | (F.col("user_id") == "NULL")
+    reasons = F.concat_ws(", ", F.when(F.col("event_timestamp").isNull(), "no event time"), F.when(no_user, "no user"))
+    df = app.partition_date(parsed).withColumns({
+        "reason": F.nullif(reasons, F.lit("")), "event_type": text("event_type"), "device": text("device"),
+        "duration_seconds": F.coalesce("duration_seconds", F.lit(0.0)), "transaction_value": F.coalesce("transaction_value", F.lit(0.0)),
+    })
+    return df.withColumns({"event_category": events.category("event_type"), "hour_of_day": tm.utc_hour(F.col("event_timestamp")),
+                           "is_mobile": (F.col("device") == "mobile").cast("int")})
+
+
+def load_silver(spark: SparkSession, lines: DataFrame, path: str):
+    """Application lines as events and rejected lines; returns (events, rejected, counts by reason).
+
+    One parse and one write feed both tables: each is a folder of its own under
+    ``path``, the events partitioned by date.  Rejected lines keep their text.
+    """
+    accepted = F.col("reason").isNull()
+    rows = silver_frame(first_landed(app.parse_app_log(lines))).withColumns({
+        "kind": F.when(accepted, "events").otherwise("rejected"), "value": F.when(~accepted, F.col("value")),
+        "partition_date": F.when(accepted, F.col("partition_date"))})
+    rows = rows.select(*STORED_EVENT_SCHEMA.names).hint("rebalance", "kind", "partition_date")
+    written = sinks.write_table(rows, path, partition_by=["kind", "partition_date"])
+    sinks.verify_count(spark, path, "parquet", written, STORED_EVENT_SCHEMA)
+    stored = spark.read.schema(STORED_EVENT_SCHEMA).parquet(path)
+    report = stored.groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    sinks.write_table(report, path.rstrip("/") + ".counts", "json")
+    return (stored.filter("kind = 'events'").select(*SILVER_SCHEMA.names),
+            stored.filter("kind = 'rejected'").select("source_file", "line_no", "reason", "value"), report)
+
+
+def app_event_silver_load(spark: SparkSession, root: str) -> DataFrame:
+    """The stored silver events of the application log; lines without a real user or time are kept apart."""
+    found, _, _ = load_silver(spark, read_lines(spark, root, TABLE), run_dir(spark, "app-silver") + "/silver")
+    return found

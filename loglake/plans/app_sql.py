@@ -90,3 +90,23 @@ RESPONSE_TIME_OUTLIERS_IQR = APP_CTE + """
 SELECT source_file, line_no, response_time_ms, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
 FROM parsed, q WHERE response_time_ms < q1 - 1.5 * (q3 - q1) OR response_time_ms > q3 + 1.5 * (q3 - q1)
 """
+
+USER_DATA_ERASURE = APP_CTE + """
+SELECT partition_date, count(*) AS rows_before,
+       count(*) FILTER (WHERE user_id = 'user_10000001') AS rows_erased,
+       count(*) FILTER (WHERE user_id IS DISTINCT FROM 'user_10000001') AS rows_after
+FROM bronze GROUP BY partition_date
+"""
+
+APP_EVENT_SILVER_LOAD = APP_CTE + """
+SELECT source_file, line_no, event_timestamp, log_level, user_id, session_id,
+       coalesce(lower(trim(event_type)), 'unknown') AS event_type, http_method, endpoint, status_code, response_time_ms,
+       coalesce(duration_seconds, 0.0) AS duration_seconds, coalesce(transaction_value, 0.0) AS transaction_value,
+       is_high_value, coalesce(lower(trim(device)), 'unknown') AS device, browser, os, ip_address,
+       CASE WHEN lower(trim(event_type)) IN ('purchase', 'checkout') THEN 'transaction'
+            WHEN lower(trim(event_type)) IN ('page_view', 'click') THEN 'engagement'
+            WHEN lower(trim(event_type)) IN ('login', 'logout') THEN 'authentication' ELSE 'other' END AS event_category,
+       CAST(hour(event_timestamp) AS INTEGER) AS hour_of_day,
+       CAST(coalesce(lower(trim(device)) = 'mobile', false) AS INTEGER) AS is_mobile, partition_date
+FROM bronze WHERE event_timestamp IS NOT NULL AND user_id IS NOT NULL AND user_id <> 'NULL'
+"""

@@ -8,7 +8,6 @@ only.  Reports are small aggregates with partial (map-side) aggregation.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +17,7 @@ from loglake.operators import sshd
 from loglake.plans.defaults import LOG_YEAR, RUN_TS
 from loglake.sources import sinks
 from loglake.sources.lines import LINE_KEY, first_and_last, first_landed, lines_of_texts, read_text_files
-from loglake.sources.tables import LINE_SCHEMA, read_lines, read_table
+from loglake.sources.tables import LINE_SCHEMA, read_lines, read_table, stored_rows
 from loglake.workspace import run_dir
 
 TABLE = "ssh_log_lines"
@@ -166,7 +165,8 @@ def load_bronze(spark: SparkSession, lines: DataFrame, path: str, run_ts=RUN_TS,
     repeated; a table that doesn't exist yet holds none.
     """
     bronze, before = distinct_bronze(lines, run_ts), 0
-    if mode == "append" and (stored := stored_bronze(spark, path)) is not None:
+    if mode == "append":
+        stored = stored_rows(spark, path, BRONZE_SCHEMA)
         before = stored.count()
         bronze = bronze.join(stored.select("source_file", "LineId"), ["source_file", "LineId"], "left_anti").select(*BRONZE_SCHEMA.names)
     written = sinks.write_table(bronze, path, "parquet", mode, compression="snappy")
@@ -174,15 +174,6 @@ def load_bronze(spark: SparkSession, lines: DataFrame, path: str, run_ts=RUN_TS,
     return spark.read.schema(BRONZE_SCHEMA).parquet(path)
 
 
-def stored_bronze(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(BRONZE_SCHEMA).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def load_bronze_from_text(spark: SparkSession, text_path: str, path: str, run_ts=RUN_TS,
                           mode: str = "overwrite") -> DataFrame:
     """Land raw auth-log text files (plain or gzip) as bronze, numbering lines per file."""

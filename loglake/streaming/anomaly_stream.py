@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from loglake.operators import sshd
 from loglake.plans.defaults import LOG_YEAR
 from loglake.plans.ssh import gold_frame
 from loglake.sources.sinks import write_table
+from loglake.sources.tables import stored_rows
 from loglake.streaming.ssh_stream import KEY, KEY_SCHEMA, landed_lines, new_lines, run_available
 
 PINNED_SCHEMA = "run_id bigint, model_path string"
@@ -31,12 +31,7 @@ def pinned_model(spark: SparkSession, runs_path: str, out_dir: str) -> str:
     Raises :class:`registry.NoStoredModel` when there is none.
     """
     path = f"{out_dir}/model"
-    try:
-        pinned = spark.read.schema(PINNED_SCHEMA).parquet(path).first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        pinned = None
+    pinned = stored_rows(spark, path, PINNED_SCHEMA).first()
     if pinned is None:
         pinned = registry.latest_run(spark, runs_path, SSH_MODEL)
         spark.createDataFrame([(pinned["run_id"], pinned["model_path"])], PINNED_SCHEMA).write.mode("overwrite").parquet(path)

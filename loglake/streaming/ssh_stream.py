@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from loglake.operators import sshd
 from loglake.plans.defaults import LOG_YEAR
 from loglake.sources.lines import first_landed
 from loglake.sources.sinks import write_table
-from loglake.sources.tables import LINE_SCHEMA
+from loglake.sources.tables import LINE_SCHEMA, stored_rows
 
 WINDOW = "10 minutes"
 KEY = ["source_file", "line_no"]
@@ -41,13 +40,7 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
 
 def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """What batches before ``batch_id`` stored at ``path``; empty before the first write."""
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    return stored.filter(F.col("batch_id") < batch_id)
+    return stored_rows(spark, path, schema).filter(F.col("batch_id") < batch_id)
 
 
 def new_lines(batch: DataFrame, batch_id: int, out_dir: str, earliest: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from compare import assert_same, duck
 from loglake.ml import anomaly, classify, classify_sql, features_sql, registry
 from loglake.plans import (
-    app, app_sql, cloud, cloud_sql, host, host_sql, ssh, ssh_security, ssh_security_sql, ssh_sql, telemetry,
+    app, app_sql, cloud, cloud_sql, erasure, host, host_sql, ssh, ssh_security, ssh_security_sql, ssh_sql, telemetry,
     telemetry_sql, web, web_sql,
 )
 
@@ -54,6 +54,10 @@ CASES = [
     (app.value_distribution, app_sql.VALUE_DISTRIBUTION),
     (app.flag_high_value, app_sql.FLAG_HIGH_VALUE),
     (app.response_time_outliers, app_sql.RESPONSE_TIME_OUTLIERS),
+    (app.app_event_silver_load, app_sql.APP_EVENT_SILVER_LOAD),
+    (erasure.user_data_erasure, app_sql.USER_DATA_ERASURE),
+    (web.purchase_funnel, web_sql.PURCHASE_FUNNEL),
+    (web.masked_web_events, web_sql.MASKED_WEB_EVENTS),
     (web.enrich_events, web_sql.ENRICH_EVENTS),
     (web.load_history, web_sql.LOAD_HISTORY),
     (telemetry.metric_counters, telemetry_sql.METRIC_COUNTERS),
