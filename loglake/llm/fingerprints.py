@@ -8,14 +8,16 @@ merge into the fingerprint of the whole (up to shingles that span the parts).
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglake.llm.words import U64, as_bytes, shingles
+from loglake.llm.words import U64, as_bytes, shingles, text_bytes
 
 SIZE = 128
 
@@ -39,6 +41,20 @@ def likeness(x: np.ndarray, y: np.ndarray) -> float:
     return float(np.isin(both, np.intersect1d(x, y)).mean()) if len(both) else 1.0
 
 
+def sketched(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches with the whole texts of ``columns`` replaced by their fingerprints; a batch's equal texts are read once."""
+    for batch in batches:
+        known = {}
+        for name in columns:
+            texts = [data.tobytes() for data in text_bytes(batch.column(name))]
+            for text in texts:
+                if text not in known:
+                    known[text] = encode(shingles(np.frombuffer(text, np.uint8)))
+            at = batch.schema.get_field_index(name)
+            batch = batch.set_column(at, name, pa.array([known[t] for t in texts], pa.string()))
+        yield batch
+
+
 @F.pandas_udf(T.StringType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """The fingerprint of each whole text; empty for NULL, empty and blank texts."""
