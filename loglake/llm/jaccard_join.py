@@ -18,7 +18,8 @@ their whole sets.
 Near copies come in large groups, so not every pair of a group is formed: all
 members of a signature are checked against the one with the fewest differences
 before it, what links is merged, and only members of different components are
-then paired.
+then paired.  Such a pair mostly has many signatures in common; it is formed at
+the first ones alone.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglake.llm.storage import components, key_table, may_be_in, may_hold, stored
@@ -38,6 +39,8 @@ WIDESPREAD = 8
 SMALL = 2048
 # Of two sets with n_1 and n_2 shingles, neither has more than (5 * n_1 - 4 * n_2) / 9 that the other lacks, seen from its side.
 CLOSE = "9 * place_1 <= 5 * n_1 - 4 * n_2 and 9 * place_2 <= 5 * n_2 - 4 * n_1"
+# Signatures before each one that tell whether a pair has met already.
+EARLIER = 6
 # The fewest bits of a sketch; larger sets have about as many bits as shingles.
 SKETCH_BITS = 1024
 
@@ -189,8 +192,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     met = met.select("signature", "node", "size").distinct().join(merged, "node", "left")
     met = met.withColumn("component", F.coalesce("component", "node"))
     apart = met.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    met = stored(met.join(apart.select("signature"), "signature"), "signatures")
-    rest = _sized(met, 1).join(_sized(met, 2), "signature").where("component_1 < component_2").where(CLOSE).select(*pair).distinct()
+    # If a signature stands before this one in both sets, the pair meets there, with fewer differences before it.
+    before = Window.partitionBy("node").orderBy(F.shiftright("size", 32), "signature").rowsBetween(-EARLIER, -1)
+    met = stored(met.join(apart.select("signature"), "signature").withColumn("earlier", F.collect_list("signature").over(before)), "signatures")
+    rest = (_sized(met, 1).join(_sized(met, 2), "signature").where("component_1 < component_2").where(CLOSE)
+            .where(~F.arrays_overlap("earlier_1", "earlier_2")).select(*pair).distinct())
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(_checked(rest, nodes, docs, "links"))
 
