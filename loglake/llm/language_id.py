@@ -20,6 +20,8 @@ DIMENSIONS = 512
 # Texts of one language that its profile is learned from, at most; chosen by a hash of doc_id.
 TEXTS_PER_LANGUAGE = 4000
 UNKNOWN = "und"
+# Texts whose trigrams are held at once.
+TOGETHER = 1000
 
 
 @lru_cache(maxsize=1)
@@ -55,22 +57,27 @@ def _trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 def bundles(texts: pd.Series) -> np.ndarray:
     """The unit vector of each text, a row each; zeros for a text without letters."""
-    found = [_trigrams(t) for t in texts]
-    known = np.unique(np.concatenate([np.zeros(0, np.int64), *(g for g, _ in found)]))
-    vectors, out = _bound(known), np.zeros((len(found), DIMENSIONS), np.float32)
-    for row, (grams, counts) in zip(out, found):
-        if len(grams):
-            row[:] = counts.astype(np.float32) @ vectors[np.searchsorted(known, grams)]
-            row /= max(1e-9, float(np.linalg.norm(row)))
+    out = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(texts), TOGETHER):
+        found = [_trigrams(t) for t in texts.iloc[start:start + TOGETHER]]
+        known = np.unique(np.concatenate([np.zeros(0, np.int64), *(g for g, _ in found)]))
+        vectors = _bound(known)
+        for row, (grams, counts) in zip(out[start:], found):
+            if len(grams):
+                row[:] = counts.astype(np.float32) @ vectors[np.searchsorted(known, grams)]
+                row /= max(1e-9, float(np.linalg.norm(row)))
     return out
 
 
 def learn_profiles(texts: DataFrame) -> dict[str, np.ndarray]:
     """A unit vector for each ``lang`` of ``texts`` (doc_id, text, lang); rows with a NULL lang are left out."""
     texts = texts.where("lang is not null")
-    share = texts.groupBy("lang").agg((F.lit(float(TEXTS_PER_LANGUAGE)) / F.count("*")).alias("share"))
+    # There are as many counts as profiles, so they can be part of the filter, and no text is shuffled.
+    counts = [x for r in texts.groupBy("lang").count().collect() for x in (F.lit(r["lang"]), F.lit(TEXTS_PER_LANGUAGE / r["count"]))]
+    if not counts:
+        return {}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = texts.join(share, "lang").where(place < F.col("share")).select("lang", "text")
+    chosen = texts.where(place < F.element_at(F.create_map(*counts), F.col("lang"))).select("lang", "text")
 
     def sums(batches):
         total = {}
@@ -102,7 +109,8 @@ def identify(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame
         return pd.DataFrame({"lang_pred": np.where(known, np.array(names or [UNKNOWN], object)[scores.argmax(axis=1)], UNKNOWN),
                              "score": np.where(known, scores.max(axis=1).clip(0, 1), 0.0).astype(float)})
 
-    return documents.withColumn("_language", predict("text")).select(
+    # A filter on the language would otherwise repeat the prediction below itself.
+    return documents.withColumn("_language", predict.asNondeterministic()("text")).select(
         *(documents[c] for c in documents.columns if c not in ("lang_pred", "score")), "_language.*")
 
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.llm.storage import stored
+from loglake.llm.storage import set_apart, stored
 
 SEED = 17
 # Source weights are proportional to (documents of the source) ** BALANCE.
@@ -72,17 +72,19 @@ def mix(documents: DataFrame, weights: DataFrame | None = None, size: float = 1.
     """``documents`` (doc_id, text, source, any others), each repeated for its source's rate, in random order.
 
     NULL is a source like any other.  Repeated input rows are repeated alike.
+    Other columns stay, whatever their names.
     The order is that of the output's partitions and their rows.
     """
     rates = stored(repetition_rates(documents, weights, size), "rates")  # its size then tells Spark whether to broadcast it
     rates = rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
-    docs = documents.join(rates, documents["source"].eqNullSafe(F.col("_source")))
+    docs, together = set_apart(documents, "doc_id", "text", "source")
+    docs = docs.join(rates, docs["source"].eqNullSafe(F.col("_source")))
     copies = poisson(F.col("_rate"), lambda part: hashed_uniform(seed, part, "doc_id", F.crc32("text")))
     docs = docs.withColumn("_copies", copies).where("_copies > 0")
     docs = docs.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "_copy", F.crc32("text"))
     docs = docs.withColumn("_place", place)
-    return docs.repartition("_place").sortWithinPartitions("_place").select(*documents.columns)
+    return together(docs.repartition("_place").sortWithinPartitions("_place"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglake.llm.storage import stored
+from loglake.llm.storage import set_apart, stored
 
 # Patterns start where a run of their first characters starts or where the last match ended, and never step back
 # into a run: they find what plain ones find, in time proportional to the text.
@@ -139,9 +139,11 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     """``documents`` (text, any others) with ``checked`` and ``spans``: arrays of (low, rank, kind, high), in text order.
 
     ``checked`` has the spans that patterns and checks settle, ``spans`` those
-    and what the trees add.  A NULL or empty text has none.
+    and what the trees add.  A NULL or empty text has none.  Both replace
+    columns of these names; other columns stay.
     """
-    docs = documents.withColumn("_key", F.xxhash64("text"))
+    docs, together = set_apart(documents, "text")
+    docs = docs.withColumn("_key", F.xxhash64("text"))
     found = stored(proposals(docs.select(F.col("_key").alias("key"), "text")), "proposals")
     spans = found.where("valid").select("key", "kind", "low", "high", F.lit(True).alias("sure")).unionByName(
         added(found).withColumn("sure", F.lit(False)))
@@ -151,8 +153,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
                                      F.array_sort(F.collect_list(span)).alias("spans"))
     lists = stored(lists, "spans").withColumnRenamed("key", "_key")
     none = F.array().cast(lists.schema["spans"].dataType)
-    return docs.join(lists, "_key", "left").select(
-        *(docs[c] for c in documents.columns), *(F.coalesce(c, none).alias(c) for c in ("checked", "spans")))
+    return together(docs.join(lists, "_key", "left").withColumns({c: F.coalesce(c, none) for c in ("checked", "spans")}), "checked", "spans")
 
 
 def redacted(text: str | Column, spans: str | Column) -> Column:

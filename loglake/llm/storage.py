@@ -1,7 +1,9 @@
-"""Intermediate tables, bounded bit tables of keys, and connected components."""
+"""Intermediate tables, columns set apart, bounded bit tables of keys, and connected components."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_apart(table: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``table`` with the columns ``used`` and one that holds all others, and a function that takes them out again.
+
+    What an operator adds in between can't clash with the table's own columns.
+    The function keeps the columns that it is given as further arguments, which
+    then replace those of the same name.
+    """
+    others = [c for c in table.columns if c not in used]
+    rows = table.select(*used, *([F.struct(*(F.col(f"`{c}`") for c in others)).alias("_others")] if others else []))
+
+    def together(rows: DataFrame, *added: str) -> DataFrame:
+        return rows.select(*(F.col(c) if c in used else F.col("_others")[c].alias(c) for c in table.columns if c not in added), *added)
+
+    return rows, together
+
+
 def key_table(keys: DataFrame, column: str) -> np.ndarray:
     """A table of ``2**KEY_BITS`` bits in which the bit of every 64-bit key of ``column`` is set.
 
