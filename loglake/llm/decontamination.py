@@ -1,10 +1,11 @@
 """Find documents that quote benchmark items, also with some words changed.
 
-Fixed masks pick six of up to eleven neighbouring words; equal picks in a
-document and in an item hash alike even when the words between them differ.
+Fixed masks pick four to six of up to eight neighbouring words; equal picks in
+a document and in an item hash alike even when the words between them differ.
 Each such hit lines the two texts up, and the lined-up words are then compared:
 ``WINDOW`` neighbouring words of the item (or all of a shorter one) of which at
-least ``SHARE`` agree are a leak.
+least ``SHARE`` agree are a leak.  Wherever the allowed changes fall in such a
+window, the masks for its size leave one pick whole, so no leak is missed.
 """
 
 from __future__ import annotations
@@ -20,14 +21,20 @@ from pyspark.sql import functions as F
 from loglake.llm.storage import key_table, may_be_in, may_hold, stored
 from loglake.llm.words import U64, as_bytes, joined, text_bytes, word_hashes
 
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 8, 9), (0, 1, 4, 6, 7, 10))
+# The picked places, by the least number of words that an item needs for them.
+MASKS = {
+    5: ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4)),
+    7: ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 3, 4, 5), (0, 1, 3, 6, 7)),
+    13: ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7)),
+}
 WINDOW = 13
 SHARE = 0.8
 
 
 def masks_of(size: int) -> list[tuple[int, ...]]:
-    """The masks for an item of ``size`` words; one that is shorter than any mask is taken whole."""
-    return [m for m in MASKS if m[-1] < size] or [tuple(range(size))]
+    """The masks for an item of ``size`` words; one too short for any change is taken whole."""
+    least = max((n for n in MASKS if n <= size), default=None)
+    return [m for m in MASKS[least] if m[-1] < size] if least else [tuple(range(size))]
 
 
 def _seeds(masks, table=None):
@@ -37,7 +44,7 @@ def _seeds(masks, table=None):
             rows = [(np.zeros(0, np.int64), np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for key, data in zip(batch.column("key").to_pylist(), text_bytes(batch.column("text"))):
                 words = word_hashes(data)
-                for mask in (masks or masks_of(len(words))) if len(words) else ():
+                for mask in (masks_of(len(words)) if masks is None else masks) if len(words) else ():
                     code = sum(1 << m for m in mask)
                     found = joined(words, mask) + U64(code)
                     at = np.flatnonzero(may_hold(table.value, found)) if table else np.arange(len(found))
@@ -70,9 +77,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("key")).where("text is not null").distinct(), "items")
     fields = "key long, seed long, place long, mask long"
     known = stored(items.select("key", "text").mapInArrow(_seeds(None), fields), "item-seeds")
-    masks = [tuple(k for k in range(MASKS[-1][-1] + 1) if r[0] >> k & 1) for r in known.select("mask").distinct().collect()]
+    masks = [tuple(k for k in range(WINDOW) if r[0] >> k & 1) for r in known.select("mask").distinct().collect()]
     table = docs.sparkSession.sparkContext.broadcast(key_table(known, "seed"))
-    hits = docs.select("key", "text").mapInArrow(_seeds(masks or MASKS, table), fields)
+    hits = docs.select("key", "text").mapInArrow(_seeds(masks, table), fields)
     known = known.select("seed", F.col("key").alias("item_key"), F.col("place").alias("item_place"))
     lined = hits.join(known, "seed").select("key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
     lined = stored(lined.groupBy("key", "item_key").agg(F.collect_list("shift").alias("shifts")), "hits")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
@@ -94,6 +96,46 @@ def test_leaks_tolerate_changed_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(100 + k, k) for k in range(12)} | {(150, 50)}
 
 
+def allowed(size):
+    """All ways to change as many words of an item, or of a window of it, as a leak may have changed."""
+    width = min(size, decontamination.WINDOW)
+    return width, itertools.combinations(range(width), width - math.ceil(decontamination.SHARE * width))
+
+
+@pytest.mark.parametrize("size", range(1, 20))
+def test_some_mask_survives_every_allowed_change(size):
+    width, patterns = allowed(size)
+    picks = [{at + m for m in mask} for mask in decontamination.masks_of(size) for at in range(width - mask[-1])]
+    assert all(any(pick.isdisjoint(changed) for pick in picks) for changed in patterns)
+
+
+def test_leaks_match_brute_force(spark):
+    # Items of small sizes, quoted with every allowed change and with one change more, and odd rows that share an id.
+    items = {size: [f"i{size}w{k}" for k in range(size)] for size in (1, 4, 5, 7, 9, 10, 13)} | {20: ["same"] * 20}
+    docs = [(None, "i7w0 " * 9), (1, None), (1, ""), (1, " ".join(items[5])), (1, " ".join(items[5])), (2, "same " * 300), (3, "same " * 10)]
+    for size in (4, 5, 7, 9, 10, 13):
+        for changed in allowed(size)[1]:
+            more = {*changed, next(k for k in range(size) if k not in changed)}
+            docs += [(len(docs) + n, " ".join(["before", *("x" if k in c else w.upper() for k, w in enumerate(items[size])), "after"]))
+                     for n, c in enumerate((changed, more))]
+
+    def agreeing(text, item):
+        width, pad = min(len(item), decontamination.WINDOW), [None] * len(item)
+        words = pad + (text or "").lower().split() + pad
+        most = max(sum(words[at + k] == item[low + k] for k in range(width))
+                   for low in range(len(item) - width + 1) for at in range(len(words) - width + 1))
+        return most if most >= decontamination.SHARE * width else 0
+
+    want = {}
+    for key, text in docs:
+        for size, item in items.items():
+            if n := agreeing(text, item):
+                want[key, size] = max(n, want.get((key, size), 0))
+    found = decontamination.leaks(spark.createDataFrame(docs, "doc_id long, text string").withColumn("item_id", F.lit("another")),
+                                  spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): r["agreeing_words"] for r in found.collect()} == want
+
+
 BASE = (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
         ("card", r"[0-9]([\x20-]?[0-9])+"), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]"))
 
