@@ -53,14 +53,21 @@ def test_hash_split_ignores_partitioning(spark):
 @pytest.mark.parametrize("values", [
     [5.0], [1.0, 2.0], [3.0, 1.0, 2.0, 2.0, 2.0, 9.0], list(np.random.default_rng(3).normal(size=2000)),
 ])
-def test_exact_quantiles_match_numpy(spark, values):
+@pytest.mark.parametrize("steps", [16, 4096])
+def test_exact_quantiles_match_numpy(spark, values, steps):
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
-    got = exact_quantiles(df, "x", probs, accuracy=50, max_distinct=16)
+    got = exact_quantiles(df, "x", probs, steps=steps)
     want = np.percentile(np.array(values), [p * 100 for p in probs])
     assert got == pytest.approx(list(want))
 
 
+def test_exact_quantiles_of_extreme_values(spark):
+    values = [-np.inf, -1.7e308, -1.0, -5e-324, 0.0, 5e-324, 1.0, 1.0 + 2**-52, 1.7e308, np.inf, np.inf]
+    df = spark.createDataFrame([(float(v),) for v in values + [np.nan]], "x double")
+    assert exact_quantiles(df, "x", [k / 10 for k in range(11)]) == values
+
+
 def test_exact_quantiles_empty(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert exact_quantiles(df, "x", [0.5]) == [None]
