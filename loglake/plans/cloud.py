@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +19,7 @@ from loglake.plans.defaults import RUN_DATE, RUN_TS
 from loglake.sources import sinks
 from loglake.sources.lines import first_landed
 from loglake.sources.tables import read_lines
-from loglake.workspace import run_dir
+from loglake.workspace import checkpointed, run_dir
 
 TABLE = "tagged_log_lines"
 log = logging.getLogger(__name__)
@@ -101,20 +100,17 @@ def bronze_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def load_bronze(spark: SparkSession, lines: DataFrame, out_dir: str, run_ts=RUN_TS) -> DataFrame:
     """Gate, then land distinct tagged lines as snappy Parquet plus a quality report."""
-    distinct = first_landed(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = bronze_quality_of(distinct, run_ts)
-        check_bronze_gate(report)
-        bronze = distinct.select(
-            F.col("line_no").alias("line_id"),
-            F.col("value").alias("raw_content"),
-            sinks.stamp(run_ts).alias("processing_timestamp"),
-            "source_file",
-        )
-        written = sinks.write_table(bronze, f"{out_dir}/bronze", "parquet", compression="snappy")
-        sinks.write_table(report, f"{out_dir}/bronze_quality", "parquet")
-    finally:
-        distinct.unpersist()
+    # The gate needs no texts, so the pass before the write shuffles keys and a character a line.
+    report = checkpointed(bronze_quality_of(first_landed(lines.withColumn("value", F.left("value", F.lit(1)))), run_ts))
+    check_bronze_gate(report)
+    bronze = first_landed(lines).select(
+        F.col("line_no").alias("line_id"),
+        F.col("value").alias("raw_content"),
+        sinks.stamp(run_ts).alias("processing_timestamp"),
+        "source_file",
+    )
+    written = sinks.write_table(bronze, f"{out_dir}/bronze", "parquet", compression="snappy")
+    sinks.write_table(report, f"{out_dir}/bronze_quality", "parquet")
     sinks.verify_count(spark, f"{out_dir}/bronze", "parquet", written, BRONZE_SCHEMA)
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{out_dir}/bronze")
 
