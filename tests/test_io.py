@@ -31,6 +31,36 @@ def test_single_file_export_is_one_ordered_file(spark, tmp_path):
     assert [tuple(r) for r in sinks.read_csv(spark, path, df.schema).collect()] == ROWS
 
 
+def test_single_file_export_is_sorted_written_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    df = spark.range(40_000).selectExpr("(id * 7919) % 40000 as i", "concat('text, ', id, repeat('x', 200)) as s")
+    path = str(tmp_path / "one.csv")
+    parts, join_files = [], sinks.join_files
+    monkeypatch.setattr(sinks, "join_files", lambda session, found, to: (parts.extend(found), join_files(session, found, to)))
+    # Spark would put so few rows into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert sinks.export_single_csv(spark, df, path, ["i"]) == 40_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = [size for _, size in parts[1:]]
+    assert len(rows) > 1 and max(rows) < 0.7 * sum(rows)
+    back = sinks.read_csv(spark, path, df.schema)
+    assert back.rdd.getNumPartitions() > 1
+    assert [r.i for r in back.collect()] == list(range(40_000))
+    assert back.exceptAll(df).isEmpty()
+    with open(path, encoding="utf-8") as lines:
+        assert next(lines) == "i,s\n"
+
+
+def test_storage_that_cannot_join_files_gets_a_copy(spark, tmp_path):
+    conf = spark._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.exports.link./out", f"file://{tmp_path}")
+    df = spark.createDataFrame(ROWS, "s string, i int").repartition(4)
+    path = "viewfs://exports/out/one.csv"
+    assert sinks.export_single_csv(spark, df, path, ["i"]) == len(ROWS)
+    assert [tuple(r) for r in sinks.read_csv(spark, path, df.schema).collect()] == ROWS
+
+
 def test_verify_count_detects_mismatch(spark, tmp_path):
     df = spark.createDataFrame([(1,), (2,)], "i int")
     path = str(tmp_path / "p")
