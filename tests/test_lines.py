@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gzip
 
-from loglake.sources.lines import distinct_lines, read_text_files
+from loglake.sources.lines import distinct_lines, first_landed, read_text_files
 
 
 def test_line_numbers_are_dense_per_file(spark, tmp_path):
@@ -45,3 +45,13 @@ def test_in_line_order(spark):
     assert [tuple(r) for r in in_line_order(df).collect()] == [("a", 1), ("a", 3), ("b", 1), ("b", 2)]
     assert [tuple(r) for r in in_line_order(df, 2).collect()] == [("a", 1), ("a", 3)]
     assert [tuple(r) for r in in_line_order(df, 2, from_end=True).collect()] == [("b", 1), ("b", 2)]
+
+
+def test_only_shuffled_copies_are_sorted(spark):
+    rows = [("f", 1, "b", "2024-12-02 00:00:00"), ("f", 1, "a", "2024-12-01 00:00:00"), ("f", 2, "c", None), (None, 1, "d", None), (None, 1, "d", None)]
+    df = spark.createDataFrame(rows, "source_file string, line_no long, value string, landed_at string")
+    once = first_landed(df)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    # A sort below the shuffle would hold a whole input split in memory.
+    assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
+    assert sorted(r.value for r in once.collect()) == ["a", "c", "d"]
