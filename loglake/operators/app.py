@@ -38,11 +38,11 @@ def _double(col: Column) -> Column:
 
 
 def parse_app_log(df: DataFrame, value: str = "value") -> DataFrame:
-    """The 16 typed fields of each line (extra fields ignored)."""
-    parts = F.split(F.col(value), SEPARATOR)
+    """The 16 typed fields of each line (extra fields ignored); a line is split once."""
+    df = df.withColumn("_parts", F.split(F.col(value), SEPARATOR))
 
     def field(i: int) -> Column:
-        return F.trim(F.get(parts, i - 1))
+        return F.trim(F.get("_parts", i - 1))
 
     typed = {
         "event_timestamp": tm.iso_instant(field(1), with_millis=True),
@@ -62,7 +62,7 @@ def parse_app_log(df: DataFrame, value: str = "value") -> DataFrame:
         "os": field(15),
         "ip_address": field(16),
     }
-    return df.withColumns(typed)
+    return df.withColumns(typed).drop("_parts")
 
 
 def flag_high_value(df: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD,

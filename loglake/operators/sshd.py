@@ -67,18 +67,19 @@ def parse_sshd(df: DataFrame, value: str = "value") -> DataFrame:
     rest after the first ``sshd[digits]:`` and its white space.  Anything
     absent is NULL, never an error.
     """
-    line = tx.strip_ws(F.col(value))
-    toks = tx.ws_tokens(F.col(value))
+    # Columns of their own, so that a line is stripped and split once, not for every field.
+    df = df.withColumn("_line", tx.strip_ws(F.col(value)))
+    df = df.withColumn("_tokens", F.when(F.col("_line") != "", F.split("_line", r"\s+", 5)))
     return df.withColumns(
         {
-            "Date": tx.token(toks, 0),
-            "Day": tx.token(toks, 1),
-            "Time": tx.token(toks, 2),
-            "Component": tx.token(toks, 3),
-            "Pid": tx.extract_or_null(line, r"sshd\[(\d+)\]", 1),
-            "Content": tx.extract_or_null(line, r"(?s)sshd\[\d+\]:\s*(.*)$", 1),
+            "Date": tx.token(F.col("_tokens"), 0),
+            "Day": tx.token(F.col("_tokens"), 1),
+            "Time": tx.token(F.col("_tokens"), 2),
+            "Component": tx.token(F.col("_tokens"), 3),
+            "Pid": tx.extract_or_null(F.col("_line"), r"sshd\[(\d+)\]", 1),
+            "Content": tx.extract_or_null(F.col("_line"), r"(?s)sshd\[\d+\]:\s*(.*)$", 1),
         }
-    )
+    ).drop("_line", "_tokens")
 
 
 def classify_events(df: DataFrame, rules=EVENT_RULES, content: str = "Content") -> DataFrame:
