@@ -81,16 +81,19 @@ def ingest_ssh(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint:
     """Process newly landed files into bronze, silver, gold, model input and a batch summary."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_lines(batch, batch_id, out_dir)
-        silver = sshd.refine(fresh).withColumnRenamed("line_no", "LineId")
+        bronze = fresh.select(F.col("line_no").alias("LineId"), F.col("value").alias("raw_log"), "landed_at", "source_file")
+        refined = sshd.refine(fresh).withColumnRenamed("line_no", "LineId").select(*sshd.SILVER_COLUMNS[:-1])
+
+        def store(name: str, df: DataFrame) -> int:
+            return write_table(df, f"{out_dir}/{name}/batch_id={batch_id}")
+
+        rows = {"bronze": store("bronze", bronze), "silver": store("silver", refined)}
+        # Gold and model input come from the stored silver rows, so a line is parsed once.
+        silver = batch.sparkSession.read.schema(refined.schema).parquet(f"{out_dir}/silver/batch_id={batch_id}")
         gold = sshd.display_datetime(silver.filter(F.col("overall_quality") == "PASS"), year)
-        layers = {
-            "bronze": fresh.select(F.col("line_no").alias("LineId"), F.col("value").alias("raw_log"), "landed_at", "source_file"),
-            "silver": silver.select(*sshd.SILVER_COLUMNS[:-1]),
-            "gold": gold.select(*sshd.GOLD_COLUMNS),
-            "model_input": gold.select("source_file", "LineId", "datetime", F.col("Component").alias("hostname"),
-                                       F.lit("sshd").alias("process"), F.col("Content").alias("message")),
-        }
-        rows = {name: write_table(df, f"{out_dir}/{name}/batch_id={batch_id}") for name, df in layers.items()}
+        rows["gold"] = store("gold", gold.select(*sshd.GOLD_COLUMNS))
+        store("model_input", gold.select("source_file", "LineId", "datetime", F.col("Component").alias("hostname"),
+                                         F.lit("sshd").alias("process"), F.col("Content").alias("message")))
         summary = fresh.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(batch_id).alias("batch_id"), "source_file", "rows",
             F.lit(rows["gold"]).alias("gold_rows_in_batch"),
@@ -110,9 +113,9 @@ def read_layer(spark: SparkSession, out_dir: str, layer: str) -> DataFrame:
 
 def timed_lines(lines: DataFrame, year: int = LOG_YEAR) -> DataFrame:
     """Landed lines with a real syslog ``event_time`` (other lines cannot be in any window)."""
-    toks = tx.ws_tokens(F.col("value"))
-    stamp = tm.syslog_instant(tx.token(toks, 0), tx.token(toks, 1), tx.token(toks, 2), year)
-    stamped = lines.select(*KEY, "value", "landed_at", stamp.alias("event_time"))
+    rows = lines.withColumn("tokens", tx.ws_tokens(F.col("value")))
+    stamp = tm.syslog_instant(*(tx.token(F.col("tokens"), k) for k in range(3)), year)
+    stamped = rows.select(*KEY, "value", "landed_at", stamp.alias("event_time"))
     return stamped.filter(F.col("event_time").isNotNull())
 
 
