@@ -15,7 +15,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.functions import text as tx
 from loglake.functions import times as tm
 from loglake.operators import sshd
 from loglake.plans.defaults import LOG_YEAR
@@ -48,7 +47,9 @@ def new_lines(batch: DataFrame, batch_id: int, out_dir: str, earliest: bool = Fa
 
     With ``earliest``, a line also comes again when it landed before all copies
     that earlier batches had.  Keys are stored apart, by a hash of the file
-    name, and a batch reads only the parts that its own files fall in.
+    name, and a batch reads only the parts that its own files fall in.  A batch
+    may come with columns made from its lines, which are stored with them:
+    filters on stored columns don't work them out a second time.
     """
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64("source_file"), F.lit(BUCKETS)).cast("int")
@@ -60,7 +61,7 @@ def new_lines(batch: DataFrame, batch_id: int, out_dir: str, earliest: bool = Fa
         same.append(F.col("known.landed_at") <= F.col("fresh.landed_at"))
     path = f"{out_dir}/lines/batch_id={batch_id}"
     write_table(fresh.join(known, same, "left_anti"), path)
-    stored = spark.read.schema(LINE_SCHEMA).parquet(path)
+    stored = spark.read.schema(batch.schema).parquet(path)
     keys = stored.select(*KEY, "landed_at", bucket.alias("bucket")).hint("rebalance", "bucket")
     write_table(keys, f"{out_dir}/keys/batch_id={batch_id}", partition_by=["bucket"])
     return stored
@@ -111,21 +112,16 @@ def read_layer(spark: SparkSession, out_dir: str, layer: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- failed logins per window
 
-def timed_lines(lines: DataFrame, year: int = LOG_YEAR) -> DataFrame:
-    """Landed lines with a real syslog ``event_time`` (other lines cannot be in any window)."""
-    rows = lines.withColumn("tokens", tx.ws_tokens(F.col("value")))
-    stamp = tm.syslog_instant(*(tx.token(F.col("tokens"), k) for k in range(3)), year)
-    stamped = rows.select(*KEY, "value", "landed_at", stamp.alias("event_time"))
-    return stamped.filter(F.col("event_time").isNotNull())
-
-
 def login_fields(lines: DataFrame, year: int = LOG_YEAR) -> DataFrame:
-    """Gold verdict, source address, failed-login flag and tried user name of each line."""
-    rows = sshd.security_fields(sshd.refine(lines))
+    """Time, source address, host and tried user name of each line, and whether it is a failed login of a real time.
+
+    Nothing is filtered here: Spark would work out the parsed columns once for the filter and again for the rows.
+    """
+    rows = sshd.security_fields(sshd.event_time(sshd.refine(lines), year))
     user = F.when(
         F.col("EventId") == "E10", F.regexp_extract("Content", r"invalid user ([^ ]*)", 1)
     ).otherwise(F.regexp_extract("Content", r"for ([^ ]*)", 1))
-    failed = (F.col("overall_quality") == "PASS") & F.col("source_ip").isNotNull() & F.col("is_failed")
+    failed = (F.col("overall_quality") == "PASS") & F.col("event_time").isNotNull() & F.col("source_ip").isNotNull() & F.col("is_failed")
     return rows.select(*KEY, "event_time", "source_ip", "Component", user.alias("user"),
                        F.coalesce(failed, F.lit(False)).alias("failed"))
 
@@ -138,11 +134,14 @@ def attempt_counts(rows: DataFrame, window: str = WINDOW) -> DataFrame:
     many keys as it has (host, user) pairs.
     """
     failed = F.col("failed")
-    return rows.groupBy(F.window("event_time", window).alias("w"), "source_ip", "Component", "user").agg(
+    # A window leaves out rows without a time by a filter; these rows have no failed login and leave below.
+    time = F.coalesce("event_time", F.timestamp_seconds(F.lit(0)))
+    counts = rows.groupBy(F.window(time, window).alias("w"), "source_ip", "Component", "user").agg(
         F.count_if(failed).alias("failures"),
         F.min(F.when(failed, F.col("event_time"))).alias("first_seen"),
         F.max(F.when(failed, F.col("event_time"))).alias("last_seen"),
-    ).select(
+    )
+    return counts.filter(F.col("failures") > 0).select(
         "source_ip", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "Component", "user", "failures", "first_seen", "last_seen",
     )
@@ -173,8 +172,7 @@ def track_failed_windows(spark: SparkSession, landing_dir: str, out_dir: str, ch
     ``alerts_raised``.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = attempt_counts(login_fields(timed_lines(new_lines(batch, batch_id, out_dir))))
-        counts = counts.filter(F.col("source_ip").isNotNull() & (F.col("failures") > 0))
+        counts = attempt_counts(login_fields(new_lines(batch, batch_id, out_dir)))
         path = f"{out_dir}/attempts"
         write_table(counts.withColumn("day", F.to_date(tm.utc_wall(F.col("window_start")))), f"{path}/batch_id={batch_id}",
                     partition_by=["day"])

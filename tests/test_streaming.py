@@ -74,3 +74,22 @@ def test_replayed_batch_writes_the_same_rows(spark, tmp_path):
     batch = spark.createDataFrame(rows, LINE_SCHEMA)
     out = str(tmp_path / "out")
     assert [ssh_stream.new_lines(batch, k, out).count() for k in (0, 0, 1, 1)] == [3, 3, 0, 0]
+
+
+def test_failed_logins_are_parsed_once(spark, tmp_path):
+    rows = [("f1", 1, FAIL.format(d=1, m=1), _utc(2024, 12, 2)), ("f1", 2, OK.format(d=1), _utc(2024, 12, 2)),
+            ("f1", 3, FAIL.format(d=1, m=2).replace("Dec  1", "Nov 31"), _utc(2024, 12, 2)), ("f1", 4, "junk", _utc(2024, 12, 2))]
+    _land(spark, str(tmp_path / "lines"), rows)
+    lines = spark.read.schema(LINE_SCHEMA).parquet(str(tmp_path / "lines"))
+    counts = ssh_stream.attempt_counts(ssh_stream.login_fields(lines))
+    # A filter on a parsed column would read the time of every line once more.
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp") == 1
+    assert [(r.source_ip, r.failures, r.first_seen.minute) for r in counts.collect()] == [("203.0.113.7", 1, 1)]
+
+
+def test_columns_made_from_new_lines_are_stored_with_them(spark, tmp_path):
+    batch = spark.createDataFrame([("f1", 1, "a", _utc(2024, 12, 1)), ("f1", 2, "bb", _utc(2024, 12, 1))], LINE_SCHEMA)
+    parsed = batch.select("source_file", "line_no", "landed_at", F.length("value").alias("size"))
+    fresh = ssh_stream.new_lines(parsed, 0, str(tmp_path / "out")).filter("size > 1")
+    assert "length(" not in fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.line_no, r["size"]) for r in fresh.collect()] == [(2, 2)]
