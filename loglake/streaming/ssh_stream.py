@@ -11,6 +11,8 @@ depends on how late a line or a second delivery is.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +114,12 @@ def read_layer(spark: SparkSession, out_dir: str, layer: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- failed logins per window
 
+def login_texts(lines: DataFrame) -> DataFrame:
+    """``lines`` with NULL for every text that can't be a failed login, so that only the others are kept and parsed."""
+    text, marks = F.col("value"), [mark for mark, event in sshd.EVENT_RULES if event in sshd.FAILED_LOGIN_EVENTS]
+    return lines.withColumn("value", F.when(reduce(or_, (text.contains(mark) for mark in marks)), text))
+
+
 def login_fields(lines: DataFrame, year: int = LOG_YEAR) -> DataFrame:
     """Time, source address, host and tried user name of each line, and whether it is a failed login of a real time.
 
@@ -172,7 +180,8 @@ def track_failed_windows(spark: SparkSession, landing_dir: str, out_dir: str, ch
     ``alerts_raised``.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = attempt_counts(login_fields(new_lines(batch, batch_id, out_dir)))
+        texts = new_lines(login_texts(batch), batch_id, out_dir).filter(F.col("value").isNotNull())
+        counts = attempt_counts(login_fields(texts))
         path = f"{out_dir}/attempts"
         write_table(counts.withColumn("day", F.to_date(tm.utc_wall(F.col("window_start")))), f"{path}/batch_id={batch_id}",
                     partition_by=["day"])

@@ -81,6 +81,7 @@ def test_failed_logins_are_parsed_once(spark, tmp_path):
             ("f1", 3, FAIL.format(d=1, m=2).replace("Dec  1", "Nov 31"), _utc(2024, 12, 2)), ("f1", 4, "junk", _utc(2024, 12, 2))]
     _land(spark, str(tmp_path / "lines"), rows)
     lines = spark.read.schema(LINE_SCHEMA).parquet(str(tmp_path / "lines"))
+    assert [r.value is None for r in ssh_stream.login_texts(lines).orderBy("line_no").collect()] == [False, True, False, True]
     counts = ssh_stream.attempt_counts(ssh_stream.login_fields(lines))
     # A filter on a parsed column would read the time of every line once more.
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp") == 1
