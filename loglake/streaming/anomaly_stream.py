@@ -16,12 +16,13 @@ from loglake.ml import registry
 from loglake.ml.anomaly import SSH_MODEL, SshAnomalyRun
 from loglake.operators import sshd
 from loglake.plans.defaults import LOG_YEAR
-from loglake.plans.ssh import gold_frame
 from loglake.sources.sinks import write_table
 from loglake.sources.tables import stored_rows
 from loglake.streaming.ssh_stream import KEY, KEY_SCHEMA, landed_lines, new_lines, run_available
 
 PINNED_SCHEMA = "run_id bigint, model_path string"
+# What scores are made of; lines are parsed once and stored as these columns.
+PARSED_COLUMNS = ["Component", "EventId", "overall_quality", "event_time"]
 SCORE_COLUMNS = ["source_file", "LineId", "EventId", "raw_score", "anomaly_score", "is_anomaly", "landed_at"]
 
 
@@ -50,10 +51,11 @@ def score_landed(spark: SparkSession, landing_dir: str, runs_path: str, out_dir:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if not loaded:
             loaded.append(SshAnomalyRun.load(batch.sparkSession, model_path))
-        fresh = new_lines(batch, batch_id, out_dir, earliest=True)
+        parsed = sshd.event_time(sshd.refine(batch), year).select(*KEY, "landed_at", *PARSED_COLUMNS)
+        fresh = new_lines(parsed, batch_id, out_dir, earliest=True)
         if since is not None:
             fresh = fresh.filter(F.col("landed_at") >= F.lit(since))
-        gold = sshd.event_time(gold_frame(sshd.refine(fresh), year), year).withColumnRenamed("line_no", "LineId")
+        gold = fresh.filter(F.col("overall_quality") == "PASS").withColumnRenamed("line_no", "LineId")
         write_table(loaded[0].scored(gold, year).select(*SCORE_COLUMNS), f"{out_dir}/scores/batch_id={batch_id}")
 
     run_available(landed_lines(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each_batch), checkpoint)
