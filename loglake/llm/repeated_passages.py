@@ -16,6 +16,11 @@ such a range decide about it:
 Ranges that neither settles (the edges of repeated passages) are cut into finer
 ranges, and at last into single windows, where core and hull are the same.
 Groups are only counted, never gathered, so any number of copies may meet.
+
+Passages of over 50 words may be shorter than ``LENGTH``.  They are left in the
+text, but documents that have one in common are told apart by winnowing: of the
+hashes of ``RUN`` words that fit into ``PASSAGE`` words, each document shows the
+least, so two documents with an equal passage show an equal hash.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.llm.storage import may_be_in, stored
-from loglake.llm.words import U64, text_bytes
+from loglake.llm.words import U64, joined, text_bytes, word_hashes
 
 LENGTH = 400
 GRAM = 16
@@ -37,6 +42,8 @@ GRAM = 16
 WIDTHS = (300, 50, 1)
 # Bytes from the first possible window start to the anchor.
 REACH = (LENGTH - GRAM - WIDTHS[0]) // 2 + WIDTHS[0] - 1
+# Words of the shortest passage that is always noticed, and of the shortest that may be.
+PASSAGE, RUN = 51, 40
 _LOW = U64(0xFFFFFFFF)
 _FIELDS = "row_key long, low long, high long, anchor long, core long, hull long"
 
@@ -121,19 +128,42 @@ def _settled(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
             stored(hulls.join(several, "core").select("one.*"), "unclear-ranges"))
 
 
+def passage_marks(data: np.ndarray) -> np.ndarray:
+    """The least hash of ``RUN`` words in each passage of ``PASSAGE`` words of a text's bytes, every one once."""
+    words = word_hashes(data)
+    if len(words) < PASSAGE:
+        return words[:0]
+    runs = joined(joined(words, range(8)), range(0, RUN, 8))
+    return np.unique(np.lib.stride_tricks.sliding_window_view(runs, PASSAGE - RUN + 1).min(axis=1))
+
+
+def _marks(batches):
+    for batch in batches:
+        marks = [passage_marks(t) for t in text_bytes(batch.column("text"))]
+        keys = np.repeat(batch.column("row_key").to_numpy(), [len(m) for m in marks])
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(np.concatenate([*marks, np.zeros(0, U64)]).view(np.int64))], ["row_key", "mark"])
+
+
+def _sharing(docs: DataFrame) -> DataFrame:
+    """``row_key`` of the documents with a passage that another document has too."""
+    marks = stored(docs.select("row_key", "text").mapInArrow(_marks, "row_key long, mark long"), "passage-marks")
+    shared = stored(marks.groupBy("mark").agg(F.min("row_key").alias("a"), F.max("row_key").alias("b")).where("a < b").select("mark"), "shared-marks")
+    return stored(marks.where(may_be_in(shared, "mark")).join(shared, "mark").select("row_key").distinct(), "sharing-documents")
+
+
 def _listed(ranges: DataFrame, *fields: str) -> DataFrame:
     return ranges.groupBy("row_key").agg(F.collect_list(F.struct(*fields)).alias("ranges"))
 
 
 def _cut(keep_text: bool):
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][: 5 + keep_text]
-    types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "shares_passage", "kept"][: 6 + keep_text]
+    types = [pa.int64()] * 4 + [pa.string(), pa.int32(), pa.binary()]
 
     def run(batches):
         for batch in batches:
             rows = []
-            for key, data, ranges in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
-                                         batch.column("ranges").to_pylist()):
+            for key, data, ranges, shares in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
+                                                 batch.column("ranges").to_pylist(), batch.column("shares").to_pylist()):
                 edges = np.zeros(len(data) + 1, np.int64)
                 for r in ranges or ():
                     edges[r["low"]] += 1
@@ -141,19 +171,23 @@ def _cut(keep_text: bool):
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = data[~gone].tobytes()
                 rows.append((key, len(data), int(gone.sum()), int((np.diff(gone.view(np.int8), prepend=0) == 1).sum()),
-                             hashlib.sha256(kept).hexdigest(), kept))
-            columns = list(zip(*rows)) or [()] * 6
+                             hashlib.sha256(kept).hexdigest(), shares or 0, kept))
+            columns = list(zip(*rows)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t, _ in zip(columns, types, names)], names)
 
     return run
 
 
 def without_repeats(documents: DataFrame, keep_text: bool = True) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of ``documents`` (doc_id, text, any others).
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, shares_passage, kept) for every row of ``documents`` (doc_id, text, any others).
 
     ``kept`` holds a text's UTF-8 bytes without those in a repeated string of
     ``LENGTH`` bytes, wherever the other copy is.  A NULL text is empty; a text
     shorter than ``LENGTH`` stays whole; repeated rows are copies of each other.
+
+    ``shares_passage`` is 1 if another document has a passage of over 50 words
+    of this one, also if it is too short to be cut out, and 0 if none has as
+    much as ``RUN`` words of it in a row; letter case and white space don't count.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
     ranges = stored(docs.select("row_key", "text").mapInArrow(_ranges, _FIELDS), "anchors")
@@ -164,10 +198,12 @@ def without_repeats(documents: DataFrame, keep_text: bool = True) -> DataFrame:
         if width:
             texts = docs.where(may_be_in(unclear, "row_key")).join(_listed(unclear, "low", "high", "anchor"), "row_key")
             ranges = stored(texts.mapInArrow(_finer(width), _FIELDS), "finer-ranges")
-    touched = may_be_in(found, "row_key")
-    some = docs.where(touched).join(_listed(found, "low", "high"), "row_key", "left")
-    rest = docs.where(~touched).withColumn("ranges", F.lit(None).cast(some.schema["ranges"].dataType))
-    fields = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_text
+    sharing = _sharing(docs)
+    touched = may_be_in(found.select("row_key").unionByName(sharing), "row_key")
+    notes = _listed(found, "low", "high").join(sharing.withColumn("shares", F.lit(1)), "row_key", "full")
+    some = docs.where(touched).join(notes, "row_key", "left")
+    rest = docs.where(~touched).withColumns({c: F.lit(None).cast(some.schema[c].dataType) for c in ("ranges", "shares")})
+    fields = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, shares_passage int" + ", kept binary" * keep_text
     return some.unionByName(rest).mapInArrow(_cut(keep_text), fields)
 
 

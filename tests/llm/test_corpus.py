@@ -86,6 +86,17 @@ def test_repeated_strings_match_brute_force(documents, texts):
         assert r["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_passages_too_short_to_cut_are_noticed_in_both_documents(spark):
+    passages = {size: prose(700 + size, size) for size in (39, 51, 60)}
+    assert all(len(p.encode()) < repeated_passages.LENGTH for p in passages.values())
+    rows = [(10 * size + k, f"{prose(10 * size + k, 30 * k)} {p} {prose(size + k, 45)}") for size, p in passages.items() for k in range(2)]
+    rows += [(1, prose(1, 300)), (2, None), (3, f"{prose(3, 45)} {prose(3, 45)}"), (4, prose(4, 60)), (4, prose(4, 60))]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {r["doc_id"] for r in found if r["shares_passage"]} == {510, 511, 600, 601}
+    assert all(r["n_removed"] == 0 for r in found if r["shares_passage"])
+
+
 def test_leaks_tolerate_changed_words(spark):
     items = [(k, prose(900 + k, 15 + k)) for k in range(12)] + [(50, "lone pair"), (51, None), (52, "")]
     clean = [(k, prose(k, 200)) for k in range(30)]
